@@ -223,6 +223,12 @@ def rep_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.name_variants(read_table(spark, sf_dir, DOCS))
 
 
+DEPARTMENT_TOTALS_NORMALIZED_SQL = (
+    "SELECT nullif(lower(regexp_replace(Department, '^\\s+|\\s+$', '', 'g')), '') AS department, "
+    "coalesce(sum(SaleNo), 0)::BIGINT AS TotalSaleNo, count(*)::BIGINT AS Count FROM sale_docs GROUP BY 1"
+)
+
+
 def department_totals_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Units and documents per department after trimming and lower-casing its name."""
     return reports.normalized_totals(read_table(spark, sf_dir, DOCS))
