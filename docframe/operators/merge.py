@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from docframe.functions.fields import quoted
 from docframe.operators.joins import bounded_broadcast
 from docframe.operators.mutations import SALE_FIELDS
+from docframe.session import materialize
 
 
 def dedupe_changes(changes: DataFrame, change_id: str = "change_id") -> DataFrame:
@@ -36,9 +37,11 @@ def dedupe_changes(changes: DataFrame, change_id: str = "change_id") -> DataFram
 
 
 def summarize_changes(changes: DataFrame, fields: list[str] = SALE_FIELDS, target: str = "target_id",
-                      change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op") -> DataFrame:
+                      change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op",
+                      dedupe: bool = True) -> DataFrame:
     """One row per touched key: last delete, first insert after it, last value set per field."""
-    ch = dedupe_changes(changes, change_id).withColumn("__pos", F.struct(F.col(time_col), F.col(change_id)))
+    ch = dedupe_changes(changes, change_id) if dedupe else changes
+    ch = ch.withColumn("__pos", F.struct(F.col(time_col), F.col(change_id)))
     op = F.col(op_col)
     last_delete = ch.where(op == "delete").groupBy(target).agg(F.max("__pos").alias("__d"))
     with_delete = ch.join(bounded_broadcast(last_delete), target, "left")
@@ -53,14 +56,14 @@ def summarize_changes(changes: DataFrame, fields: list[str] = SALE_FIELDS, targe
     )
 
 
-def _resolve(summary_cols_from_doc: bool, fields: list[str]):
+def _resolve(stored: bool, fields: list[str]):
     """Columns of the merged document for a touched key (doc fields may be absent)."""
     use_doc = F.col("__d").isNull() & F.col("__exists")
     present = use_doc | F.col("__ins").isNotNull()
     start = F.when(~use_doc, F.col("__ins").getField("pos"))
     out = {}
     for f in fields:
-        base = F.when(use_doc, F.col(quoted(f))).otherwise(F.col("__ins").getField(f)) if summary_cols_from_doc \
+        base = F.when(use_doc, F.col(quoted(f))).otherwise(F.col("__ins").getField(f)) if stored \
             else F.col("__ins").getField(f)
         upd = F.col(f"__set_{f}")
         later = upd.isNotNull() & (start.isNull() | (upd.getField("pos") > start))
@@ -70,36 +73,43 @@ def _resolve(summary_cols_from_doc: bool, fields: list[str]):
 
 def merge_changes(docs: DataFrame, changes: DataFrame, key: str = "_id", fields: list[str] = SALE_FIELDS,
                   target: str = "target_id", change_id: str = "change_id", time_col: str = "changed_at",
-                  op_col: str = "op") -> DataFrame:
-    """The collection after applying ``changes`` (see the module notes)."""
-    summary = summarize_changes(changes, fields, target, change_id, time_col, op_col)
-    summary = bounded_broadcast(summary)
-    k = F.col(quoted(key))
-    untouched = docs.join(summary.select(F.col(target).alias(key)), key, "left_anti")
-    touched_docs = (docs.join(summary, k == F.col(target), "inner")
-                    .withColumn("__exists", F.lit(True)))
+                  op_col: str = "op", dedupe: bool = True) -> DataFrame:
+    """The collection after applying ``changes`` (see the module notes).
+
+    Pass ``dedupe=False`` when the changes already hold one row per change id.
+    The per-key summary is stored once in the checkpoint folder; the stored
+    collection is then read in one pass, joined to the (size-checked,
+    broadcast) summary, plus one pass over its keys to find new documents.
+    """
+    summary = materialize(summarize_changes(changes, fields, target, change_id, time_col, op_col, dedupe))
+    small = bounded_broadcast(summary)
+    touched = F.col(target).isNotNull()
+    joined = docs.join(small, F.col(quoted(key)) == F.col(target), "left").withColumn("__exists", F.lit(True))
     present, values = _resolve(True, fields)
-    updated = touched_docs.where(present).select(
-        *[(values[c] if c in values else F.col(quoted(c))).alias(c) for c in docs.columns])
-    new_keys = summary.join(touched_docs.select(F.col(key).alias(target)), target, "left_anti")
-    new_keys = new_keys.withColumn("__exists", F.lit(False))
+    kept = joined.where(~touched | present).select(
+        *[(F.when(touched, values[c]).otherwise(F.col(quoted(c))) if c in values else F.col(quoted(c))).alias(c)
+          for c in docs.columns])
+    keys = small.select(F.col(target).alias(key))
+    stored = docs.select(quoted(key)).join(keys, key, "inner").select(F.col(key).alias(target))
+    new_keys = summary.join(stored, target, "left_anti").withColumn("__exists", F.lit(False))
     present_new, values_new = _resolve(False, fields)
     created = new_keys.where(present_new).select(
         *[(values_new[c] if c in values_new else
            (F.col(target) if c == key else F.lit(None).cast(docs.schema[c].dataType))).alias(c)
           for c in docs.columns])
-    return untouched.unionByName(updated).unionByName(created)
+    return kept.unionByName(created)
 
 
 def rejected_changes(docs: DataFrame, changes: DataFrame, key: str = "_id", target: str = "target_id",
-                     change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op") -> DataFrame:
+                     change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op",
+                     dedupe: bool = True) -> DataFrame:
     """Changes that had no effect, with the reason.
 
     Whether a document exists just before a change depends only on the last
     insert or delete before it (or on the stored collection when there is
     none), found with a window over the changes of each key.
     """
-    ch = dedupe_changes(changes, change_id)
+    ch = dedupe_changes(changes, change_id) if dedupe else changes
     keys = ch.select(F.col(target).alias(key)).distinct()
     stored = docs.select(quoted(key)).join(bounded_broadcast(keys), key, "inner")
     ch = ch.join(stored.select(F.col(key).alias(target), F.lit(True).alias("__stored")), target, "left")

@@ -57,3 +57,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the stored copy.
+
+    Used where one intermediate result feeds several branches of a job: the
+    branches read the stored rows instead of recomputing shuffles, and the
+    lineage is cut, so a lost executor does not replay the whole job.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
