@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docframe.operators import approx, reports
+from docframe.operators import approx, quality, reports
 from docframe.operators.pipeline_text import parse_aggregate_command, parse_stages_json
 from docframe.operators.stages import aggregate
 from docframe.sources.tables import read_table
@@ -85,6 +85,44 @@ def aggregate_user_stages(spark: SparkSession, sf_dir: str, stages: list | None
     return aggregate(read_table(spark, sf_dir, DOCS), USER_STAGES if stages is None else stages)
 
 
+GROUP_COMPOSITE_STAGES = [
+    {"$group": {"_id": {"Department": "$Department", "ID": "$ID"},
+                "TotalSaleNo": {"$sum": "$SaleNo"}, "Count": {"$sum": 1}}},
+]
+GROUP_COMPOSITE_SQL = (
+    "SELECT {'Department': Department, 'ID': ID} AS _id, coalesce(sum(SaleNo), 0)::BIGINT AS TotalSaleNo, "
+    "count(*)::BIGINT AS Count FROM sale_docs GROUP BY Department, ID"
+)
+
+
+def group_composite(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units and documents per (department, salesperson), keyed by a composite ``_id``."""
+    return aggregate(read_table(spark, sf_dir, DOCS), GROUP_COMPOSITE_STAGES)
+
+
+# Keeps the composite key's fields by dotted path; the result stays nested.
+PROJECT_NESTED_STAGES = GROUP_COMPOSITE_STAGES + [
+    {"$project": {"_id.ID": 1, "_id.Department": 1, "Count": 1, "TotalSaleNo": 1}},
+]
+PROJECT_NESTED_SQL = GROUP_COMPOSITE_SQL
+
+
+def project_nested(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The grouped totals projected by dotted paths into the nested ``_id``."""
+    return aggregate(read_table(spark, sf_dir, DOCS), PROJECT_NESTED_STAGES)
+
+
+MONTHLY_REDUCE_SQL = (
+    "SELECT substr(Date, 5, 2) AS Month, {'_1': coalesce(sum(SaleNo), 0)::BIGINT, '_2': count(*)::BIGINT} "
+    "AS SaleNo FROM sale_docs GROUP BY 1"
+)
+
+
+def monthly_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month of the year, the pair (units, documents) reduced from (SaleNo, 1) pairs."""
+    return reports.monthly_reduce(read_table(spark, sf_dir, DOCS))
+
+
 SUM_BY_KEY_SQL = ("SELECT {'Department': Department} AS _id, coalesce(sum(SaleNo), 0)::BIGINT AS TotalSaleNo "
                   "FROM sale_docs GROUP BY Department")
 
@@ -323,3 +361,18 @@ SAMPLE_SEED = 20170209
 def sample_documents(spark: SparkSession, sf_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible sample of about 1% of the documents."""
     return approx.hash_sample(read_table(spark, sf_dir, DOCS), 0.01, seed)
+
+
+REP_ROSTER_MISMATCH_SQL = (
+    "WITH d AS (SELECT ID, nullif(lower(regexp_replace(Department, '^\\s+|\\s+$', '', 'g')), '') AS dept "
+    "FROM sale_docs WHERE ID IS NOT NULL), "
+    "r AS (SELECT ID, list_append(coalesce(departments, []), Department) AS allowed FROM rep_roster) "
+    "SELECT d.ID, r.ID IS NOT NULL AS in_roster, count(*)::BIGINT AS docs, "
+    "CASE WHEN r.ID IS NOT NULL THEN count(*) FILTER (WHERE dept IS NOT NULL AND NOT list_contains(allowed, dept)) "
+    "END::BIGINT AS off_roster_docs FROM d LEFT JOIN r ON d.ID = r.ID GROUP BY d.ID, r.ID"
+)
+
+
+def rep_roster_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per salesperson: documents, roster membership, and documents in departments the roster doesn't list."""
+    return quality.roster_mismatches(read_table(spark, sf_dir, DOCS), read_table(spark, sf_dir, "rep_roster"))

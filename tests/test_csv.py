@@ -93,3 +93,14 @@ def test_line_checks_name_the_first_failure(spark):
     got = [r["reason"] for r in line_faults(df).orderBy("line_id").collect()]
     assert got == ["empty", "field_count", "bad_id", "bad_saleno", "bad_date", None, "bad_id", "bad_saleno",
                    "bad_date"]
+
+
+def test_late_file_report_counts_old_dated_lines(spark):
+    import datetime
+    from docframe.operators.quality import late_file_report
+    at = datetime.datetime(2017, 3, 1, 12, 0)
+    rows = [("f1", at, "1,a,b,5,20170130"), ("f1", at, "1,a,b,5,20170131\r"), ("f1", at, "1,a,b,5,20170231"),
+            ("f1", at, ""), ("f2", at, "ID,Name,Department,SaleNo,Date")]
+    df = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, line string")
+    got = {r["file_name"]: (r["lines"], r["late_lines"], r["late_share"]) for r in late_file_report(df).collect()}
+    assert got == {"f1": (2, 1, 0.5), "f2": (0, 0, None)}
