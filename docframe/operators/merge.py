@@ -102,26 +102,41 @@ def merge_changes(docs: DataFrame, changes: DataFrame, key: str = "_id", fields:
 
 def rejected_changes(docs: DataFrame, changes: DataFrame, key: str = "_id", target: str = "target_id",
                      change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op",
-                     dedupe: bool = True) -> DataFrame:
+                     dedupe: bool = True, bucket_seconds: int = 3600) -> DataFrame:
     """Changes that had no effect, with the reason.
 
     Whether a document exists just before a change depends only on the last
     insert or delete before it (or on the stored collection when there is
-    none), found with a window over the changes of each key.
+    none). That is found in two levels, so no document's whole history lands
+    in one task: a window over each (document, time bucket) finds the last
+    insert or delete earlier in the same bucket, and a carry-in from earlier
+    buckets comes from a small table with one row per (document, bucket).
     """
     ch = dedupe_changes(changes, change_id) if dedupe else changes
+    op = F.col(op_col)
+    is_existence = op.isin("insert", "delete")
+    ch = (ch.withColumn("__pos", F.struct(F.col(time_col), F.col(change_id)))
+            .withColumn("__bucket", F.floor(F.unix_micros(F.col(time_col).cast("timestamp"))
+                                            / F.lit(bucket_seconds * 1_000_000))))
+    last_in_bucket = ch.where(is_existence).groupBy(target, "__bucket").agg(
+        F.max(F.struct(F.col("__pos").alias("pos"), op.alias("op"))).alias("__last"))
+    buckets = ch.select(target, "__bucket").distinct().join(last_in_bucket, [target, "__bucket"], "left")
+    earlier = Window.partitionBy(target).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(target, "__bucket", F.max("__last").over(earlier).alias("__carry"))
+
     keys = ch.select(F.col(target).alias(key)).distinct()
     stored = docs.select(quoted(key)).join(bounded_broadcast(keys), key, "inner")
-    ch = ch.join(stored.select(F.col(key).alias(target), F.lit(True).alias("__stored")), target, "left")
-    op = F.col(op_col)
-    w = (Window.partitionBy(target).orderBy(F.col(time_col), F.col(change_id))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    last_existence_op = F.last(F.when(op.isin("insert", "delete"), op), ignorenulls=True).over(w)
-    exists_before = F.when(last_existence_op.isNull(), F.coalesce(F.col("__stored"), F.lit(False))) \
-        .otherwise(last_existence_op == "insert")
+    ch = (ch.join(carry, [target, "__bucket"], "left")
+            .join(stored.select(F.col(key).alias(target), F.lit(True).alias("__stored")), target, "left"))
+    before = (Window.partitionBy(target, "__bucket").orderBy("__pos")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    within = F.max(F.when(is_existence, F.struct(F.col("__pos").alias("pos"), op.alias("op")))).over(before)
+    previous = F.coalesce(within, F.col("__carry"))
+    exists_before = F.when(previous.isNull(), F.coalesce(F.col("__stored"), F.lit(False))) \
+        .otherwise(previous.getField("op") == "insert")
     reason = (F.when((op == "insert") & exists_before, F.lit("insert: document exists"))
               .when((op == "set") & ~exists_before, F.lit("set: no such document"))
               .when((op == "delete") & ~exists_before, F.lit("delete: no such document"))
               .when(~op.isin("insert", "set", "delete"), F.lit("unknown op")))
     return (ch.withColumn("reason", reason).where(F.col("reason").isNotNull())
-              .drop("__stored"))
+              .drop("__stored", "__carry", "__pos", "__bucket"))

@@ -74,8 +74,8 @@ def as_rows(state):
     return sorted((k, *[v[f] for f in FIELDS]) for k, v in state.items())
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_merge_matches_replay_on_random_feeds(spark, seed):
+@pytest.mark.parametrize("seed,bucket", [(1, 3600), (2, 60), (3, 120), (4, 1)])
+def test_merge_matches_replay_on_random_feeds(spark, seed, bucket):
     docs, changes = random_feed(seed)
     docs_df = spark.createDataFrame([tuple(d[c] for c in ["_id", *FIELDS]) for d in docs], DOC_DDL)
     cols = ["change_id", "op", "target_id", *FIELDS, "changed_at"]
@@ -83,7 +83,8 @@ def test_merge_matches_replay_on_random_feeds(spark, seed):
     state, rejected = replay(docs, changes)
     merged = merge_changes(docs_df, changes_df)
     assert sorted(tuple(r) for r in merged.collect()) == as_rows(state)
-    assert {r["change_id"] for r in rejected_changes(docs_df, changes_df).collect()} == rejected
+    got = {r["change_id"] for r in rejected_changes(docs_df, changes_df, bucket_seconds=bucket).collect()}
+    assert got == rejected
 
 
 def test_merge_matches_replay_on_the_change_feed(spark, data_root):
