@@ -7,10 +7,11 @@ therefore take effect in change-time order even when they arrive late or out
 of order, repeated deliveries count once, and the stored versions equal what
 the batch merge gives once every change has arrived.
 
-Layout under ``state_root``: ``log/batch_id=<n>`` (changes per batch) and
-``versions/batch_id=<n>`` (new state of each touched document, with a
-``present`` flag for deletions). ``current_collection`` reads base plus
-latest versions.
+Layout under ``state_root``: ``log/batch_id=<n>/log_bucket=<b>`` (changes
+per batch, split by a hash bucket of the document id, so a batch reads only
+the log partitions of the buckets it touches) and ``versions/batch_id=<n>``
+(new state of each touched document, with a ``present`` flag for
+deletions). ``current_collection`` reads base plus latest versions.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from docframe.operators.merge import merge_changes
 from docframe.sources.paths import exists
 from docframe.streaming.sinks import batch_dir, latest_per_key, write_batch_once
 
+# Hash buckets of the document id in the change log (at most this many values
+# are collected to the driver per micro-batch to prune log partitions).
+LOG_BUCKETS = 256
+
 
 def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFrame, state_root: str,
                          checkpoint: str, available_now: bool = True, key: str = "_id",
@@ -33,11 +38,16 @@ def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFram
     versions_root = f"{state_root.rstrip('/')}/versions"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, log_root, batch_id)
+        bucketed = batch.withColumn("log_bucket", F.pmod(F.xxhash64(F.col(target)), F.lit(LOG_BUCKETS)))
+        write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
         if exists(spark, batch_dir(versions_root, batch_id)):
             return
-        touched = spark.read.parquet(batch_dir(log_root, batch_id)).select(target).distinct()
-        history = spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        logged = spark.read.parquet(batch_dir(log_root, batch_id))
+        touched = logged.select(target).distinct()
+        buckets = [r[0] for r in logged.select("log_bucket").distinct().collect()]
+        history = (spark.read.parquet(log_root)
+                   .where((F.col("batch_id") <= batch_id) & F.col("log_bucket").isin(buckets))
+                   .drop("batch_id", "log_bucket"))
         history = history.join(bounded_broadcast(touched), target, "left_semi")
         keys = touched.select(F.col(target).alias(key))
         docs = base.join(bounded_broadcast(keys), key, "left_semi")
