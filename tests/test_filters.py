@@ -103,3 +103,14 @@ def test_positive_filters_reach_the_parquet_scan(spark, tmp_path, sales_small):
     plan = find(spark.read.parquet(path), {"SaleNo": {"$gt": 20, "$lt": 40}, "ID": {"$ne": 1}}) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(SaleNo,20)" in plan and "LessThan(SaleNo,40)" in plan
+
+
+def test_expr_without_dollar_compares_constants(sales_odd):
+    assert len(ids(find(sales_odd, {"$expr": {"$gt": ["SaleNo", "ID"]}}))) == len(ROWS)
+
+
+def test_field_names_are_case_sensitive(sales_odd):
+    from docframe.operators.stages import aggregate
+    assert ids(find(sales_odd, {"name": "rep1"})) == []
+    with pytest.raises(ValueError, match="case"):
+        aggregate(sales_odd, [{"$addFields": {"name": "x"}}])
