@@ -102,3 +102,20 @@ def dedupe_copies(df: DataFrame, fields: list[str] = SALE_FIELDS, key: str = "_i
     for c in others:
         cols[c] = F.col("__kept").getField(c)
     return kept.select(*[cols[c].alias(c) for c in df.columns])
+
+
+def insert_one(df: DataFrame, document: dict, key: str = "_id") -> DataFrame:
+    """Add one document; raises ValueError when its key already exists.
+
+    Fields the collection does not have are refused; missing fields are NULL.
+    The existence check is one small job that reads only the key column.
+    """
+    unknown = set(document) - set(df.columns)
+    if unknown:
+        raise ValueError(f"unknown fields {sorted(unknown)}")
+    if key not in document or document[key] is None:
+        raise ValueError(f"the document needs a {key}")
+    if df.where(F.col(quoted(key)) == F.lit(document[key])).limit(1).count():
+        raise ValueError(f"a document with {key} {document[key]!r} already exists")
+    row = df.sparkSession.createDataFrame([tuple(document.get(c) for c in df.columns)], df.schema)
+    return df.unionByName(row)

@@ -62,3 +62,11 @@ def test_dedupe_keeps_smallest_id_and_is_idempotent(sales_odd):
     assert "a5" in ids and "a6" not in ids and len(ids) == sales_odd.count() - 1
     twice = mutations.dedupe_copies(once)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_insert_one_adds_and_refuses_a_repeat(sales_small):
+    doc = {"_id": "00", "ID": 7, "Name": "rep7", "Department": "abc", "SaleNo": 99, "Date": "20170209"}
+    once = mutations.insert_one(sales_small, doc)
+    assert once.count() == 13
+    with pytest.raises(ValueError, match="already exists"):
+        mutations.insert_one(once, doc)
