@@ -95,12 +95,17 @@ def dedupe_copies(df: DataFrame, fields: list[str] = SALE_FIELDS, key: str = "_i
     before the shuffle.
     """
     others = [c for c in df.columns if c not in fields and c != key]
-    kept = df.groupBy(*[F.col(quoted(f)) for f in fields]).agg(
-        F.min(F.struct(F.col(quoted(key)), *[F.col(quoted(c)) for c in others])).alias("__kept"))
+    groups = df.groupBy(*[F.col(quoted(f)) for f in fields])
     cols = {f: F.col(quoted(f)) for f in fields}
-    cols[key] = F.col("__kept").getField(key)
-    for c in others:
-        cols[c] = F.col("__kept").getField(c)
+    if not others:
+        # The key alone is the cheaper minimum when nothing else has to follow it.
+        kept = groups.agg(F.min(F.col(quoted(key))).alias(key))
+        cols[key] = F.col(quoted(key))
+    else:
+        kept = groups.agg(F.min(F.struct(F.col(quoted(key)), *[F.col(quoted(c)) for c in others])).alias("__kept"))
+        cols[key] = F.col("__kept").getField(key)
+        for c in others:
+            cols[c] = F.col("__kept").getField(c)
     return kept.select(*[cols[c].alias(c) for c in df.columns])
 
 
