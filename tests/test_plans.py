@@ -57,3 +57,12 @@ def test_merge_never_shuffles_the_collection(spark, sf):
     scans = [line for line in text.splitlines() if "sale_docs.parquet" in line]
     assert scans and "BroadcastHashJoin" in text
     assert "Exchange hashpartitioning(_id" not in text
+
+
+def test_catalog_lists_named_jobs_and_runs_one(spark, data_root):
+    from docframe.__main__ import main
+    from docframe.plans.catalog import jobs
+    names = set(jobs())
+    assert {"sales_summary", "merge_doc_changes", "filter_or", "find_missing_fields"} <= names
+    assert "run_command" not in names
+    assert main(["run", "group_count", os.path.join(data_root, "sf0.001"), "--show", "2"]) == 0
