@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have to be broadcast to every task.
+# Largest side, in rows and in serialized bytes, that may be copied to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The count runs one cheap job over the (already small, usually aggregated)
-    side. Beyond the bound the side is left as it is, and Spark plans a
-    shuffle join, with adaptive execution splitting skewed partitions.
+    One job over the (already small, usually aggregated) side counts its rows
+    and the length of their JSON form, stopping after ``max_rows + 1`` rows.
+    Beyond either bound the side is left as it is and Spark plans a shuffle
+    join, with adaptive execution splitting skewed partitions.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0))
+    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return F.broadcast(df) if rows <= max_rows and nbytes <= max_bytes else df

@@ -66,3 +66,14 @@ def test_catalog_lists_named_jobs_and_runs_one(spark, data_root):
     assert {"sales_summary", "merge_doc_changes", "filter_or", "find_missing_fields"} <= names
     assert "run_command" not in names
     assert main(["run", "group_count", os.path.join(data_root, "sf0.001"), "--show", "2"]) == 0
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    from docframe.operators.joins import bounded_broadcast
+    small = spark.range(10).selectExpr("id", "repeat('x', 100) AS pad")
+    left = spark.range(100000)
+    hinted = left.join(bounded_broadcast(small), "id")
+    assert "BroadcastHashJoin" in plan(hinted)
+    assert bounded_broadcast(small, max_rows=5) is small
+    assert bounded_broadcast(small, max_bytes=500) is small
+    assert bounded_broadcast(small) is not small
