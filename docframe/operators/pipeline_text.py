@@ -1,7 +1,8 @@
 """Pipelines given as text: a strict JSON array, or a shell-style command.
 
 The shell form ``db.<collection>.aggregate([...])`` writes stage documents in
-the relaxed syntax of the document shell: bare keys and single-quoted strings.
+the relaxed syntax of the document shell: bare keys, single-quoted strings and
+trailing commas.
 Those are turned into strict JSON before parsing; text inside quoted literals
 is left exactly as written, blanks included.
 """
@@ -15,7 +16,8 @@ _COMMAND = re.compile(r"^\s*db\.(?P<collection>.+?)\.aggregate\s*\((?P<body>.*)\
 _TOKEN = re.compile(
     r'"(?:\\.|[^"\\])*"'              # double-quoted string: kept as is
     r"|'(?P<single>(?:\\.|[^'\\])*)'"  # single-quoted string: re-quoted
-    r"|(?P<lead>[{,]\s*)(?P<key>[A-Za-z_$][\w$.]*)(?P<colon>\s*:)",  # bare key
+    r"|(?P<lead>[{,]\s*)(?P<key>[A-Za-z_$][\w$.]*)(?P<colon>\s*:)"  # bare key
+    r"|(?P<trailing>,)(?=\s*[}\]])",  # trailing comma before a closing bracket
     re.DOTALL,
 )
 
@@ -33,6 +35,8 @@ def parse_stages_json(text: str) -> list[dict]:
 
 def _to_strict_json(text: str) -> str:
     def repl(m: re.Match) -> str:
+        if m.group("trailing") is not None:
+            return ""
         if m.group("key") is not None:
             return f'{m.group("lead")}"{m.group("key")}"{m.group("colon")}'
         if m.group("single") is not None:

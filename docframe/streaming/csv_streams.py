@@ -13,8 +13,17 @@ from docframe.sources.paths import qualified_prefix
 from docframe.streaming.sinks import latest_batch, latest_per_key, write_batch_once
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+def _start(writer, available_now: bool, processing_time: str | None = None) -> StreamingQuery:
+    """Process what is there and stop (``available_now``), or keep running.
+
+    A running stream starts a micro-batch every ``processing_time`` (e.g.
+    ``"1 minute"``), or as soon as the previous one ends when it is None.
+    """
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.start()
 
 
 def start_csv_to_collection(spark: SparkSession, landing_root: str, pattern: str, collection: str,

@@ -114,6 +114,11 @@ def test_shell_command_keeps_blanks_in_literals():
     assert stages == [{"$match": {"Department": "home goods", "Name": "a  b"}}, {"$limit": 2}]
 
 
+def test_shell_command_allows_trailing_commas():
+    _, stages = parse_aggregate_command("db.c.aggregate([{ $match: { a: 1, }, }, { $limit: 2 },])")
+    assert stages == [{"$match": {"a": 1}}, {"$limit": 2}]
+
+
 @pytest.mark.parametrize("text", ["not json", '{"$match": {}}', "[1, 2]", '[{"$match": {}}'])
 def test_stage_text_that_is_not_an_array_of_documents_is_rejected(text):
     with pytest.raises(ValueError):
