@@ -104,3 +104,22 @@ def test_late_file_report_counts_old_dated_lines(spark):
     df = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, line string")
     got = {r["file_name"]: (r["lines"], r["late_lines"], r["late_share"]) for r in late_file_report(df).collect()}
     assert got == {"f1": (2, 1, 0.5), "f2": (0, 0, None)}
+
+
+def test_line_numbers_with_mixed_file_sizes_packed_into_tasks(spark, tmp_path):
+    sizes = [1, 7, 2500, 40, 12000, 3, 800, 9000, 1]
+    for n, size in enumerate(sizes):
+        write(str(tmp_path), f"landing/d{n % 3}/f{n}.csv",
+              [f"{i},r{n},dept,{n},20170101" for i in range(1, size + 1)])
+    conf = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}
+    previous = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        df = read_csv_lines(spark, str(tmp_path))
+        assert df.where("ID != line_no").count() == 0
+        counts = {r["file_name"]: r["n"] for r in df.groupBy("file_name").count().withColumnRenamed("count", "n").collect()}
+        assert counts == {f"landing/d{n % 3}/f{n}.csv": size for n, size in enumerate(sizes)}
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
