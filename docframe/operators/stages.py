@@ -53,16 +53,18 @@ def _sum_accumulator(arg, schema) -> Column:
         raise ValueError(f"$sum needs a number or an expression, got {arg!r}")
     if isinstance(arg, (int, float)):
         # {$sum: 1} counts documents; {$sum: k} is k per document.
-        return F.count(F.lit(1)) * F.lit(arg) if arg != 1 else F.count(F.lit(1))
+        return F.count(F.lit(1)) if arg == 1 else F.count(F.lit(1)) * F.lit(arg)
     dtype = value_type(arg, schema)
     col = to_value(arg, schema)
-    if dtype is None or isinstance(dtype, T.NullType):
-        dtype = field_type(schema, arg[1:]) if is_field_ref(arg) else None
-    if dtype is None or not isinstance(dtype, T.NumericType):
-        return F.lit(0).cast("long")
     if isinstance(dtype, INTEGRAL):
         return F.coalesce(F.sum(col.cast("long")), F.lit(0).cast("long"))
-    return F.coalesce(F.sum(col), F.lit(0).cast(dtype))
+    if isinstance(dtype, T.NumericType):
+        return F.coalesce(F.sum(col), F.lit(0).cast(dtype))
+    if dtype is None and is_operator_doc(arg):
+        # Type known only after analysis (e.g. $cond): let Spark type the sum.
+        return F.coalesce(F.sum(col), F.lit(0))
+    # A missing field or a field that holds no numbers.
+    return F.lit(0).cast("long")
 
 
 def _accumulator(op: str, arg, schema) -> Column:

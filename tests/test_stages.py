@@ -123,3 +123,11 @@ def test_shell_command_allows_trailing_commas():
 def test_stage_text_that_is_not_an_array_of_documents_is_rejected(text):
     with pytest.raises(ValueError):
         parse_stages_json(text)
+
+
+def test_sum_of_a_conditional_expression(sales_small):
+    out = aggregate(sales_small, [{"$group": {"_id": None, "big": {"$sum": {"$cond": [{"$gt": ["$SaleNo", 30]},
+                                                                                       "$SaleNo", 0]}},
+                                              "text": {"$sum": "$Name"}, "none": {"$sum": "$Missing"}}}])
+    row = out.collect()[0]
+    assert (row["big"], row["text"], row["none"]) == (35 + 40 + 39 + 45 + 99, 0, 0)
