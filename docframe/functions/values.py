@@ -49,6 +49,31 @@ def _ordered_compare(op: str, a: Column, b: Column) -> Column:
     raise ValueError(op)
 
 
+def type_rank(dtype: T.DataType | None) -> int | None:
+    """Rank of a type in the cross-type order: numbers < text < objects < arrays < booleans < dates."""
+    if isinstance(dtype, T.NumericType):
+        return 1
+    if isinstance(dtype, T.StringType):
+        return 2
+    if isinstance(dtype, (T.StructType, T.MapType)):
+        return 3
+    if isinstance(dtype, T.ArrayType):
+        return 4
+    if isinstance(dtype, T.BooleanType):
+        return 5
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return 6
+    return None
+
+
+def _cross_type_compare(op: str, a: Column, b: Column, rank_a: int, rank_b: int) -> Column:
+    """Values of different types compare by type rank; null still orders lowest."""
+    ranks = {"$eq": rank_a == rank_b, "$ne": rank_a != rank_b, "$gt": rank_a > rank_b,
+             "$gte": rank_a >= rank_b, "$lt": rank_a < rank_b, "$lte": rank_a <= rank_b}
+    by_null = _ordered_compare(op, F.when(a.isNotNull(), F.lit(0)), F.when(b.isNotNull(), F.lit(0)))
+    return F.when(a.isNull() | b.isNull(), by_null).otherwise(F.lit(ranks[op]))
+
+
 def _as_long_if_integral(col: Column, value, schema) -> Column:
     dtype = value_type(value, schema)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -119,6 +144,9 @@ def _operator(op: str, arg, schema) -> Column:
         return F.when(F.coalesce(v(cond), F.lit(False)), v(then)).otherwise(v(other))
     if op in ("$eq", "$ne", "$gt", "$gte", "$lt", "$lte"):
         a, b = _args(arg, 2)
+        rank_a, rank_b = type_rank(value_type(a, schema)), type_rank(value_type(b, schema))
+        if rank_a is not None and rank_b is not None and rank_a != rank_b:
+            return _cross_type_compare(op, v(a), v(b), rank_a, rank_b)
         return _ordered_compare(op, v(a), v(b))
     if op == "$and":
         return reduce(lambda x, y: x & y, [F.coalesce(v(a), F.lit(False)) for a in _args(arg)])

@@ -114,3 +114,11 @@ def test_field_names_are_case_sensitive(sales_odd):
     assert ids(find(sales_odd, {"name": "rep1"})) == []
     with pytest.raises(ValueError, match="case"):
         aggregate(sales_odd, [{"$addFields": {"name": "x"}}])
+
+
+def test_expr_compares_different_types_by_type_order(sales_odd):
+    # Text orders above numbers; a null name orders below everything.
+    with_name = [r[0] for r in ROWS if r[2] is not None]
+    assert ids(find(sales_odd, {"$expr": {"$gt": ["$Name", "$ID"]}})) == sorted(with_name)
+    assert ids(find(sales_odd, {"$expr": {"$eq": ["$Name", "$ID"]}})) == sorted(
+        r[0] for r in ROWS if r[2] is None and r[1] is None)
