@@ -13,7 +13,7 @@ $sort, $skip, $limit, $count, $unwind, $lookup. Anything else is rejected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from docframe.functions.fields import check_new_name, field_type, quoted
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import is_field_ref, is_operator_doc, to_value, value_type
 from docframe.operators.joins import bounded_broadcast
+from docframe.session import materialize
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -35,11 +36,21 @@ def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None =
     for stage in stages:
         if not isinstance(stage, dict) or len(stage) != 1:
             raise ValueError(f"each stage must be a document with one stage name, got {stage!r}")
-        name, spec = next(iter(stage.items()))
-        handler = STAGES.get(name)
-        if handler is None:
-            raise ValueError(f"unsupported aggregation stage {name!r}; supported: {', '.join(sorted(STAGES))}")
-        df = handler(df, spec, tables or {})
+        if next(iter(stage)) not in STAGES:
+            raise ValueError(f"unsupported aggregation stage {next(iter(stage))!r}; "
+                             f"supported: {', '.join(sorted(STAGES))}")
+    stages = list(stages)
+    i = 0
+    while i < len(stages):
+        name, spec = next(iter(stages[i].items()))
+        following = next(iter(stages[i + 1])) if i + 1 < len(stages) else None
+        if name == "$skip" and following == "$limit":
+            # A page: Spark keeps a per-task top (skip + limit) and skips on one small result.
+            df = df.offset(int(spec)).limit(int(stages[i + 1]["$limit"]))
+            i += 2
+            continue
+        df = STAGES[name](df, spec, tables or {})
+        i += 1
     return df
 
 
@@ -223,8 +234,27 @@ def _sort(df, spec, tables):
     return df.orderBy(*sort_columns(df, spec))
 
 
+def skip_rows(df: DataFrame, n: int) -> DataFrame:
+    """Drop the first ``n`` rows in the DataFrame's order, without gathering it in one task.
+
+    The rows are stored once with their position inside their task
+    (``monotonically_increasing_id``, which follows a sort's range order); a
+    small table of per-task counts gives each task's starting position.
+    """
+    if n <= 0:
+        return df
+    rid = F.monotonically_increasing_id()
+    tagged = materialize(df.withColumn("__rid", rid).withColumn("__part", F.shiftright(rid, 33)))
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__rid").alias("__first"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("__start", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    positioned = tagged.join(bounded_broadcast(starts.select("__part", "__first", "__start")), "__part")
+    keep = F.col("__start") + F.col("__rid") - F.col("__first") >= n
+    return positioned.where(keep).select(*[F.col(quoted(c)) for c in df.columns])
+
+
 def _skip(df, spec, tables):
-    return df.offset(int(spec))
+    return skip_rows(df, int(spec))
 
 
 def _limit(df, spec, tables):

@@ -131,3 +131,10 @@ def test_sum_of_a_conditional_expression(sales_small):
                                               "text": {"$sum": "$Name"}, "none": {"$sum": "$Missing"}}}])
     row = out.collect()[0]
     assert (row["big"], row["text"], row["none"]) == (35 + 40 + 39 + 45 + 99, 0, 0)
+
+
+def test_skip_without_limit_keeps_order_across_tasks(spark):
+    df = spark.range(5000).selectExpr("CAST(id AS STRING) AS _id", "id % 97 AS k").repartition(7)
+    out = aggregate(df, [{"$sort": {"k": -1}}, {"$skip": 1234}])
+    expected = sorted(((r["k"], r["_id"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))[1234:]
+    assert [(r["k"], r["_id"]) for r in out.collect()] == expected
