@@ -100,12 +100,16 @@ def start_late_daily_totals(spark: SparkSession, landing_root: str, pattern: str
     rows = (spark.readStream.option("maxFilesPerTrigger", 1).options(**CSV_OPTIONS).schema(SALES_SCHEMA)
             .csv(f"{landing_root.rstrip('/')}/{pattern}"))
     days = rows.withColumn("day", valid_day("Date")).where(F.col("day").isNotNull())
-    totals = (days.withColumn("__event", F.col("day").cast("timestamp"))
+    # Event time = midnight UTC of the sale day, from the epoch day number, so
+    # every day is exactly 24 hours whatever the session time zone.
+    event = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400)
+    totals = (days.withColumn("__event", event)
               .withWatermark("__event", lateness_delay(max_days_late))
               .groupBy("__event").agg(
                   F.coalesce(F.sum(F.col("SaleNo").cast("long")), F.lit(0).cast("long")).alias("total"),
                   F.count(F.lit(1)).alias("lines"))
-              .select(F.to_date("__event").alias("day"), "total", "lines"))
+              .select(F.date_from_unix_date((F.unix_seconds("__event") / 86400).cast("int")).alias("day"),
+                      "total", "lines"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_batch_once(df, sink, batch_id)))
     key = "spark.sql.streaming.statefulOperator.allowMultiple"

@@ -78,3 +78,19 @@ def test_change_stream_ends_as_batch_merge(spark, tmp_path):
         change_stream.start_changes_upsert(spark, base, stream, f"{root}/state", f"{root}/ck").awaitTermination()
     got = sorted(tuple(r) for r in change_stream.current_collection(spark, base, f"{root}/state").collect())
     assert got == sorted(tuple(r) for r in merge_changes(base, feed).collect())
+
+
+def test_late_drop_boundary_ignores_session_time_zone(spark, tmp_path):
+    root = str(tmp_path)
+    land(root, "a.csv", ["1,x,y,5,20170320"], 1000)
+    # Clocks moved forward on 2017-03-12 in this zone; the limit must still be exactly 7 days.
+    land(root, "b.csv", ["1,x,y,7,20170313", "1,x,y,1,20170312"], 2000)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        csv_streams.start_late_daily_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck").awaitTermination()
+        got = sorted(tuple(r) for r in csv_streams.late_daily_totals(spark, f"{root}/out").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    day = datetime.date
+    assert got == [(day(2017, 3, 13), 7, 1), (day(2017, 3, 20), 5, 1)]
