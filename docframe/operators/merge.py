@@ -40,7 +40,8 @@ def summarize_changes(changes: DataFrame, fields: list[str] = SALE_FIELDS, targe
                       change_id: str = "change_id", time_col: str = "changed_at", op_col: str = "op",
                       dedupe: bool = True) -> DataFrame:
     """One row per touched key: last delete, first insert after it, last value set per field."""
-    ch = dedupe_changes(changes, change_id) if dedupe else changes
+    # The feed feeds two branches below; store it once after removing repeats.
+    ch = materialize(dedupe_changes(changes, change_id)) if dedupe else changes
     ch = ch.withColumn("__pos", F.struct(F.col(time_col), F.col(change_id)))
     op = F.col(op_col)
     last_delete = ch.where(op == "delete").groupBy(target).agg(F.max("__pos").alias("__d"))
@@ -112,7 +113,7 @@ def rejected_changes(docs: DataFrame, changes: DataFrame, key: str = "_id", targ
     insert or delete earlier in the same bucket, and a carry-in from earlier
     buckets comes from a small table with one row per (document, bucket).
     """
-    ch = dedupe_changes(changes, change_id) if dedupe else changes
+    ch = materialize(dedupe_changes(changes, change_id)) if dedupe else changes
     op = F.col(op_col)
     is_existence = op.isin("insert", "delete")
     ch = (ch.withColumn("__pos", F.struct(F.col(time_col), F.col(change_id)))
