@@ -80,6 +80,13 @@ USER_STAGES = [
 ]
 
 
+AGGREGATE_USER_STAGES_SQL = (
+    "SELECT Department AS _id, count(*)::BIGINT AS docs, coalesce(sum(SaleNo), 0)::BIGINT AS units, "
+    "avg(SaleNo) AS mean_units, max(SaleNo) AS largest FROM sale_docs WHERE Department IS NOT NULL "
+    "GROUP BY Department ORDER BY docs DESC, _id LIMIT 10"
+)
+
+
 def aggregate_user_stages(spark: SparkSession, sf_dir: str, stages: list | None = None) -> DataFrame:
     """Any caller-given stages, applied in order to the whole collection."""
     return aggregate(read_table(spark, sf_dir, DOCS), USER_STAGES if stages is None else stages)
@@ -315,6 +322,13 @@ LOOKUP_STAGES = [
 ]
 
 
+LOOKUP_SQL = (
+    "SELECT d._id, d.ID, coalesce(list(struct_pack(ID := r.ID, Name := r.Name, Department := r.Department)) "
+    "FILTER (WHERE r.ID IS NOT NULL), []) AS rep "
+    "FROM sale_docs d LEFT JOIN rep_roster r ON d.ID = r.ID GROUP BY d._id, d.ID"
+)
+
+
 def lookup_reps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sale with its salesperson's roster entry embedded as an array ([] if none)."""
     roster = read_table(spark, sf_dir, "rep_roster").select("ID", "Name", "Department")
