@@ -17,11 +17,13 @@ def qualified_prefix(spark: SparkSession, root: str) -> str:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Atomically move a folder (on HDFS-like stores) to ``target``, creating its parent."""
+    """Atomically move a folder (on HDFS-like stores) to a new ``target``, creating its parent."""
     jvm = spark._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     dst = jvm.org.apache.hadoop.fs.Path(target)
     fs = src.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(dst):
+        raise FileExistsError(f"{target} already exists")
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {source} to {target}")
@@ -30,3 +32,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` ([] when it does not exist)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(jpath)]

@@ -94,3 +94,31 @@ def test_late_drop_boundary_ignores_session_time_zone(spark, tmp_path):
         spark.conf.set("spark.sql.session.timeZone", previous)
     day = datetime.date
     assert got == [(day(2017, 3, 13), 7, 1), (day(2017, 3, 20), 5, 1)]
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from docframe.streaming.sinks import write_batch_once
+    root = str(tmp_path / "out")
+    first = spark.createDataFrame([(1,)], "x int")
+    assert write_batch_once(first, root, 0) is True
+    assert write_batch_once(spark.createDataFrame([(2,), (3,)], "x int"), root, 0) is False
+    assert [r["x"] for r in spark.read.parquet(root).collect()] == [1]
+
+
+def test_resume_after_lost_commit_entries_loads_nothing_twice(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from docframe.sources.loads import LOG_SCHEMA, resume_load
+    root = str(tmp_path)
+    land(root, "a.csv", ["1,a,d,5,20170110", "2,b,d,6,20170111"], 1000)
+    land(root, "b.csv", ["3,c,d,7,20170103"], 2000)
+    spark.createDataFrame([], LOG_SCHEMA).write.parquet(f"{root}/log1")
+    (tmp_path / "empty_landing").mkdir()
+    assert resume_load(spark, str(tmp_path / "empty_landing"), f"{root}/coll", f"{root}/log1").count() == 0
+    assert resume_load(spark, root, f"{root}/coll", f"{root}/log1").count() == 3
+    # A run that stopped after moving its rows but before logging them as committed.
+    spark.read.parquet(f"{root}/log1").where(F.col("status") != "committed").write.parquet(f"{root}/log2")
+    assert resume_load(spark, root, f"{root}/coll", f"{root}/log2").count() == 0
+    land(root, "c.csv", ["4,e,d,9,20170120"], 3000)
+    again = resume_load(spark, root, f"{root}/coll", f"{root}/log2").collect()
+    assert [(r["file_name"], r["line_no"], r["ID"]) for r in again] == [("landing/d/c.csv", 1, 4)]
+    assert spark.read.parquet(f"{root}/coll").count() == 4
