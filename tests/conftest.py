@@ -11,7 +11,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     checkpoint = tmp_path_factory.mktemp("checkpoint")
-    session = (SparkSession.builder.master("local[4]")
+    session = (SparkSession.builder.master("local[8]")
                .appName("docframe-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
