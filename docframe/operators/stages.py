@@ -85,6 +85,10 @@ def _accumulator(op: str, arg, schema) -> Column:
         return F.count(F.lit(1))
     col = to_value(arg, schema)
     if op == "$avg":
+        # Non-numbers are skipped: a field that holds no numbers averages to NULL.
+        dtype = value_type(arg, schema)
+        if dtype is not None and not isinstance(dtype, T.NumericType):
+            return F.lit(None).cast("double")
         return F.avg(col)
     if op == "$min":
         return F.min(col)

@@ -18,7 +18,7 @@ def accumulate(op, field, docs):
             return len(docs)
         return sum(values) if field in NUMERIC else 0
     if op == "$avg":
-        return sum(values) / len(values) if values else None
+        return sum(values) / len(values) if values and field in NUMERIC else None
     if op == "$min":
         return min(values) if values else None
     if op == "$max":
