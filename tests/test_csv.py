@@ -123,3 +123,53 @@ def test_line_numbers_with_mixed_file_sizes_packed_into_tasks(spark, tmp_path):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def python_fault(line):
+    """The line rules applied directly, one line at a time."""
+    import datetime
+    import re
+    if line.endswith("\r"):
+        line = line[:-1]
+    if line == "":
+        return "empty"
+    fields, cur, quoted = [], [], False
+    for ch in line:
+        if ch == '"':
+            quoted = not quoted
+        if ch == "," and not quoted:
+            fields.append("".join(cur))
+            cur = []
+        else:
+            cur.append(ch)
+    fields.append("".join(cur))
+    if len(fields) != 5:
+        return "field_count"
+
+    def clean(f):
+        f = f.lstrip(" \t")
+        return f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f
+
+    def plain_int(f):
+        return bool(re.fullmatch(r"[+-]?[0-9]+", f)) and -2**31 <= int(f) < 2**31
+
+    id_, _, _, sale_no, date = (clean(f) for f in fields)
+    if not plain_int(id_):
+        return "bad_id"
+    if sale_no != "" and not plain_int(sale_no):
+        return "bad_saleno"
+    if not re.fullmatch(r"[0-9]{8}", date):
+        return "bad_date"
+    try:
+        datetime.datetime.strptime(date, "%Y%m%d")
+    except ValueError:
+        return "bad_date"
+    return None
+
+
+def test_line_checks_match_direct_rules_on_landed_lines(spark, data_root):
+    from docframe.sources.tables import read_table
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "sale_file_lines")
+    got = {r["line_id"]: r["reason"] for r in line_faults(lines).select("line_id", "reason").collect()}
+    want = {r["line_id"]: python_fault(r["line"]) for r in lines.select("line_id", "line").collect()}
+    assert got == want
