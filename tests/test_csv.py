@@ -173,3 +173,38 @@ def test_line_checks_match_direct_rules_on_landed_lines(spark, data_root):
     got = {r["line_id"]: r["reason"] for r in line_faults(lines).select("line_id", "reason").collect()}
     want = {r["line_id"]: python_fault(r["line"]) for r in lines.select("line_id", "line").collect()}
     assert got == want
+
+
+def test_late_file_report_matches_direct_rules_on_landed_lines(spark, data_root):
+    import datetime
+    import re
+    from docframe.operators.quality import late_file_report
+    from docframe.sources.tables import read_table
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "sale_file_lines")
+    want = {}
+    for r in lines.collect():
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        fields, cur, quoted = [], [], False
+        for ch in text:
+            if ch == '"':
+                quoted = not quoted
+            if ch == "," and not quoted:
+                fields.append("".join(cur))
+                cur = []
+            else:
+                cur.append(ch)
+        fields.append("".join(cur))
+        date = fields[4].lstrip(" \t").strip('"') if len(fields) >= 5 else ""
+        day = None
+        if re.fullmatch(r"[0-9]{8}", date):
+            try:
+                day = datetime.datetime.strptime(date, "%Y%m%d").date()
+            except ValueError:
+                day = None
+        n, late = want.get(r["file_name"], (0, 0))
+        if day is not None:
+            n += 1
+            late += day <= r["arrived_at"].date() - datetime.timedelta(days=30)
+        want[r["file_name"]] = (n, late)
+    got = {r["file_name"]: (r["lines"], r["late_lines"]) for r in late_file_report(lines).collect()}
+    assert got == want
