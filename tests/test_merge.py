@@ -96,3 +96,34 @@ def test_merge_matches_replay_on_the_change_feed(spark, data_root):
     state, rejected = replay(docs, changes)
     assert sorted(tuple(r) for r in merge_changes(docs_df, changes_df).collect()) == as_rows(state)
     assert {r["change_id"] for r in rejected_changes(docs_df, changes_df).collect()} == rejected
+
+
+def change(cid, op, target, minute, **values):
+    row = {"change_id": cid, "op": op, "target_id": target, "changed_at": datetime.datetime(2019, 1, 1, 0, minute)}
+    row.update({f: values.get(f) for f in FIELDS})
+    return row
+
+
+EDGE_FEEDS = {
+    "empty": [],
+    "only_missing_targets": [change(1, "set", "zz", 1, Name="x"), change(2, "delete", "zz", 2)],
+    "insert_delete_insert": [change(1, "insert", "n1", 1, ID=1, Name="a"), change(2, "delete", "n1", 2),
+                             change(3, "insert", "n1", 3, ID=2), change(4, "set", "n1", 4, SaleNo=9),
+                             change(5, "set", "n1", 0, Name="early")],
+    "tie_broken_by_change_id": [change(7, "set", "d1", 5, Name="second"), change(6, "set", "d1", 5, Name="first"),
+                                change(8, "delete", "d2", 5), change(9, "insert", "d2", 5, ID=5),
+                                change(9, "insert", "d2", 5, ID=5)],
+}
+
+
+@pytest.mark.parametrize("name", sorted(EDGE_FEEDS))
+def test_merge_edge_feeds(spark, name):
+    docs = [{"_id": f"d{i}", "ID": i, "Name": f"n{i}", "Department": "abc", "SaleNo": i, "Date": "20170101"}
+            for i in range(3)]
+    changes = EDGE_FEEDS[name]
+    docs_df = spark.createDataFrame([tuple(d[c] for c in ["_id", *FIELDS]) for d in docs], DOC_DDL)
+    cols = ["change_id", "op", "target_id", *FIELDS, "changed_at"]
+    changes_df = spark.createDataFrame([tuple(c[k] for k in cols) for c in changes], CHANGE_DDL)
+    state, rejected = replay(docs, changes)
+    assert sorted(tuple(r) for r in merge_changes(docs_df, changes_df).collect()) == as_rows(state)
+    assert {r["change_id"] for r in rejected_changes(docs_df, changes_df).collect()} == rejected
