@@ -46,9 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     an error: a machine-local folder would not be visible to executors.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="docframe-checkpoint-")

@@ -18,9 +18,11 @@ def spark(tmp_path_factory):
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", str(checkpoint))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        # Only when the environment names no shared checkpoint folder.
+        session.sparkContext.setCheckpointDir(str(checkpoint))
     yield session
     session.stop()
 
