@@ -9,8 +9,9 @@ builds grouped, monthly and approximate reports. Every operator is built from
 Spark's own DataFrame expressions so Catalyst plans it and it scales out.
 """
 
-from docframe.operators.stages import aggregate
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import to_value
+from docframe.operators.find import find, preview
+from docframe.operators.stages import aggregate
 
-__all__ = ["aggregate", "to_predicate", "to_value"]
+__all__ = ["aggregate", "find", "preview", "to_predicate", "to_value"]
