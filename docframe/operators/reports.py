@@ -160,3 +160,17 @@ def key_month_totals(df: DataFrame, key: str = "Department", field: str = "SaleN
     """Cross-tabulation of totals and counts by key and month of the year."""
     return (df.groupBy(_c(key), month_of_date(date_field).alias("Month"))
               .agg(total_or_zero(field).alias("Total" + field), F.count(F.lit(1)).alias("Count")))
+
+
+def share_of_group(df: DataFrame, group: str = "Department", item: str = "ID", field: str = "SaleNo") -> DataFrame:
+    """Each item's total as a share of its group's total (rows with a null group or item left out).
+
+    Totals per (group, item) are aggregated first; the group totals come from
+    that small table, so no group's rows are ever gathered in one task.
+    """
+    totals = (df.where(_c(group).isNotNull() & _c(item).isNotNull())
+                .groupBy(_c(group), _c(item)).agg(total_or_zero(field).alias("total")))
+    group_totals = totals.groupBy(_c(group)).agg(F.sum("total").alias("group_total"))
+    share = F.when(F.col("group_total") != 0, F.col("total") / F.col("group_total"))
+    return (totals.join(group_totals, group)
+                  .select(_c(group), _c(item), "total", "group_total", share.alias("share")))

@@ -390,3 +390,18 @@ REP_ROSTER_MISMATCH_SQL = (
 def rep_roster_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per salesperson: documents, roster membership, and documents in departments the roster doesn't list."""
     return quality.roster_mismatches(read_table(spark, sf_dir, DOCS), read_table(spark, sf_dir, "rep_roster"))
+
+
+REP_DEPARTMENT_SHARE_SQL = (
+    "WITH t AS (SELECT Department, ID, coalesce(sum(SaleNo), 0)::BIGINT AS total FROM sale_docs "
+    "WHERE Department IS NOT NULL AND ID IS NOT NULL GROUP BY 1, 2), "
+    "g AS (SELECT Department, sum(total)::BIGINT AS group_total FROM t GROUP BY 1) "
+    "SELECT t.Department, t.ID, t.total, g.group_total, "
+    "CASE WHEN g.group_total <> 0 THEN t.total / g.group_total END AS share "
+    "FROM t JOIN g ON t.Department = g.Department"
+)
+
+
+def rep_department_share(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each salesperson's units as a share of their department's units."""
+    return reports.share_of_group(read_table(spark, sf_dir, DOCS))
