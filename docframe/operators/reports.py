@@ -174,3 +174,18 @@ def share_of_group(df: DataFrame, group: str = "Department", item: str = "ID", f
     share = F.when(F.col("group_total") != 0, F.col("total") / F.col("group_total"))
     return (totals.join(group_totals, group)
                   .select(_c(group), _c(item), "total", "group_total", share.alias("share")))
+
+
+def month_over_month(df: DataFrame, key: str = "Department", field: str = "SaleNo",
+                     date_field: str = "Date") -> DataFrame:
+    """Per key and calendar month with sales (valid days only): units and the change
+    from the key's previous month with sales (NULL for its first month).
+
+    Months are aggregated first; the window then orders at most one row per
+    (key, month), so its groups stay small however many sales a key has.
+    """
+    months = (df.where(_c(key).isNotNull() & is_valid_day(date_field))
+                .groupBy(_c(key), F.substring(_c(date_field), 1, 6).alias("year_month"))
+                .agg(total_or_zero(field).alias("units")))
+    w = Window.partitionBy(_c(key)).orderBy("year_month")
+    return months.withColumn("change", F.col("units") - F.lag("units").over(w))

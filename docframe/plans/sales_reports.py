@@ -405,3 +405,17 @@ REP_DEPARTMENT_SHARE_SQL = (
 def rep_department_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each salesperson's units as a share of their department's units."""
     return reports.share_of_group(read_table(spark, sf_dir, DOCS))
+
+
+DEPARTMENT_MONTH_OVER_MONTH_SQL = (
+    "WITH m AS (SELECT Department, substr(Date, 1, 6) AS year_month, coalesce(sum(SaleNo), 0)::BIGINT AS units "
+    "FROM sale_docs WHERE Department IS NOT NULL AND regexp_full_match(Date, '[0-9]{8}') "
+    "AND try_strptime(Date, '%Y%m%d') IS NOT NULL AND substr(Date, 1, 4) <> '0000' GROUP BY 1, 2) "
+    "SELECT Department, year_month, units, "
+    "units - lag(units) OVER (PARTITION BY Department ORDER BY year_month) AS change FROM m"
+)
+
+
+def department_month_over_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units per department and calendar month, with the change from the previous month with sales."""
+    return reports.month_over_month(read_table(spark, sf_dir, DOCS))
