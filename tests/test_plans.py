@@ -23,7 +23,8 @@ def sf(data_root):
     sales_reports.top_reps_by_department, sales_reports.lookup_reps, sales_reports.approx_sale_quantiles,
     sales_reports.sample_documents, sales_filters.filter_expr, sales_filters.expr_arithmetic_cond,
     sales_mutations.update_one, sales_mutations.insert_documents, documents.collection_schema_report,
-    documents.find_missing_fields,
+    documents.find_missing_fields, sales_reports.rep_department_share, sales_reports.department_month_over_month,
+    sales_reports.rep_roster_mismatch, documents.late_files_report,
 ])
 def test_no_python_in_query_plans(spark, sf, job):
     text = plan(job(spark, sf))
