@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docframe.llm import personal_data as private
 from docframe.llm import quality_rules as rules
+from docframe.llm import repeated_passages as passages
 from docframe.llm import secret_scan as secrets
-from docframe.llm import decontaminate, quality_model, simhash, url_rules
+from docframe.llm import byte_bpe, decontaminate, quality_model, simhash, url_rules
 from docframe.sources.tables import read_table, spread
 
 
@@ -64,3 +66,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     index = decontaminate.build_index(read_table(spark, tables_dir, "benchmark"))
     return docs.select("doc_id", F.inline(decontaminate.leaked_items(F.col("text"), index)))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Every document as BPE tokens and back, as digests of both."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    ranks = byte_bpe.read_ranks(rank_file)
+    ids = byte_bpe.encode(F.col("text"), ranks, byte_bpe.frequent_pieces(docs, ranks))
+    return docs.select("doc_id", ids.alias("ids")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document, with a digest of the exact findings."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = docs.select("doc_id", private.find_spans(F.col("text")).alias("found"))
+    exact = found.withColumn("base", F.filter("found", lambda s: ~s["learnt"]))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return exact.select("doc_id", *map(count, private.KINDS), F.sha2(line("base"), 256).alias("base_sha256"), line("found").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that occur elsewhere, as a digest."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return passages.without_repeats(docs, window=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
