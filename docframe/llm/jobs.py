@@ -14,7 +14,8 @@ from docframe.llm import personal_data as private
 from docframe.llm import quality_rules as rules
 from docframe.llm import repeated_passages as passages
 from docframe.llm import secret_scan as secrets
-from docframe.llm import byte_bpe, decontaminate, quality_model, simhash, url_rules
+from docframe.llm import byte_bpe, decontaminate, quality_model, simhash, url_rules, warc
+from docframe.session import new_work_dir
 from docframe.sources.tables import read_table, spread
 
 
@@ -93,3 +94,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return passages.without_repeats(docs, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, equal payloads once, and list the records read back."""
+    warc.register(spark)
+    folder = new_work_dir(spark, "warc")
+    pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    warc.to_records(pages).write.format("warc").mode("append").save(folder)
+    page = lambda c: F.try_element_at(F.regexp_extract_all(c, F.lit(r"^<urn:page:(-?\d+)>$"), 1), F.lit(1)).cast("long")
+    return spark.read.format("warc").load(folder).select(
+        page("record_id").alias("page_id"), F.coalesce(F.length("payload").cast("long"), "payload_length").alias("payload_bytes"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
