@@ -13,9 +13,7 @@ from __future__ import annotations
 import base64
 import json
 import os
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -30,6 +28,8 @@ from docframe.session import materialize
 # Splits a text into contractions, words, numbers, other characters and blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_BUCKETS = 1 << 13
+LONG_PIECE = 1000  # bytes
+MOST_RARE = 1 << 18  # rare pieces that a task remembers
 
 
 def read_ranks(path: str | None = None) -> dict[str, int]:
@@ -84,7 +84,23 @@ def fold(piece: Column, ranks: Column) -> Column:
 
 
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same merges for one piece of any length, with the candidate pairs in a heap."""
+    """The same merges for one piece: always the first pair of the lowest rank."""
+    if len(piece) > LONG_PIECE:
+        return _merge_long(piece, ranks)
+    get, none = ranks.get, 1 << 31
+    cuts, pairs = list(range(len(piece) + 1)), [get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+    while pairs and (low := min(pairs)) < none:
+        i = pairs.index(low)
+        del pairs[i], cuts[i + 1]
+        if i < len(pairs):
+            pairs[i] = get(piece[cuts[i]:cuts[i + 2]], none)
+        if i:
+            pairs[i - 1] = get(piece[cuts[i - 1]:cuts[i + 1]], none)
+    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """``merge_bytes`` with the candidate pairs in a heap, for pieces of any length."""
     ends = list(range(1, len(piece) + 1))  # of the part that starts at each byte; 0 once merged away
     before = list(range(-1, len(piece) - 1))
     heap: list[tuple[int, int, int]] = []
@@ -136,16 +152,22 @@ def encode(text: Column, ranks: dict[str, int], known: dict[str, list[int]]) ->
     """
     by_bytes = {bytes.fromhex(key): rank for key, rank in ranks.items()}
 
+    class Pieces(dict):
+        """Ids of each piece as 32-bit numbers; merges what it does not hold yet."""
+
+        def __missing__(self, piece: str) -> bytes:
+            if len(self) > len(known) + MOST_RARE:
+                self.clear()
+            ids = known.get(piece) or merge_bytes(piece.encode("utf-8", "replace"), by_bytes)
+            self[piece] = packed_ids = np.array(ids, np.int32).tobytes()
+            return packed_ids
+
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(PIECES).findall
-        rare = lru_cache(1 << 17)(lambda piece: merge_bytes(piece.encode("utf-8", "replace"), by_bytes))
+        split, ids_of = regex.compile(PIECES).findall, Pieces().__getitem__
         for texts in batches:
-            ids, ends = array("i"), [0]
-            for text in texts:
-                for piece in split(text.as_py() or ""):
-                    ids.extend(known.get(piece) or rare(piece))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, np.int32)))
+            found = [b"".join(map(ids_of, split(text.as_py() or ""))) for text in texts]
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     return F.arrow_udf(task, "array<int>")(text)
 
