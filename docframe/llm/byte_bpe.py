@@ -29,7 +29,7 @@ from docframe.session import materialize
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_BUCKETS = 1 << 13
 LONG_PIECE = 1000  # bytes
-MOST_RARE = 1 << 18  # rare pieces that a task remembers
+MOST_RARE = 1 << 20  # rare pieces that a task remembers
 
 
 def read_ranks(path: str | None = None) -> dict[str, int]:
@@ -87,7 +87,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same merges for one piece: always the first pair of the lowest rank."""
     if len(piece) > LONG_PIECE:
         return _merge_long(piece, ranks)
-    get, none = ranks.get, 1 << 31
+    get, none = ranks.get, 1 << 31  # above every rank
     cuts, pairs = list(range(len(piece) + 1)), [get(piece[i:i + 2], none) for i in range(len(piece) - 1)]
     while pairs and (low := min(pairs)) < none:
         i = pairs.index(low)
@@ -130,7 +130,7 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-def frequent_pieces(docs: DataFrame, ranks: dict[str, int], text_col: str = "text", share: float = 1e-6) -> dict[str, list[int]]:
+def frequent_pieces(docs: DataFrame, ranks: dict[str, int], text_col: str = "text", share: float = 4e-7) -> dict[str, list[int]]:
     """Token ids of the pieces that make up at least ``share`` of all pieces of the corpus.
 
     Pieces seen under 16 times never do. At most ``1 / share`` pieces can, which bounds what reaches the driver and
