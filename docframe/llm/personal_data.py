@@ -115,7 +115,7 @@ def all_spans(texts: list[str | None], tagger: SpanTagger) -> list[list[dict]]:
         for kind, a, b in found:
             value = texts[n][start + a:start + b]
             a, b = start + a + len(value) - len(value.lstrip()), start + b - len(value) + len(value.rstrip())
-            if sum(c.isdigit() for c in texts[n][a:b]) >= 7 or (kind == "email" and "@" in texts[n][a:b]):
+            if sum(c.isdigit() for c in texts[n][a:b]) >= 7 or (kind == "email" and re.search(r"\w\W{0,3}@", texts[n][a:b])):
                 if all(b <= s["start"] or s["end"] <= a for s in out[n]):
                     out[n].append({"start": a, "end": b, "kind": kind, "learnt": True})
     return [sorted(spans, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for spans in out]

@@ -95,6 +95,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         yield pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
 
     row = texts.coalesce(1).mapInPandas(learn, "weights binary, bias double").first()
+    if row is None:  # nothing to learn from
+        return np.zeros(BUCKETS, dtype=np.float32), 0.0
     return np.frombuffer(row["weights"], dtype=np.float32), row["bias"]
 
 

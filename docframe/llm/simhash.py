@@ -89,14 +89,15 @@ def near_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row per document row: ``(id_col, fingerprint, component_id)``.
+    """One row per document row: ``(id_col, fingerprint, component_id, group_key)``.
 
     Fingerprints at most ``max_distance`` bits apart are linked, and
     ``component_id`` is the smallest id reachable over links. Equal
     fingerprints are one node, so a huge group of copies costs one look-up.
     Texts without words share fingerprint 0 and link like any other. Repeated
     rows keep a row each; a null id is kept and never chosen as the smallest
-    unless its group has no other id. Columns besides the two are not read.
+    unless its group has no other id. ``group_key`` is a number for each group,
+    told apart even where the ids are null. Columns besides the two are not read.
     """
     rows = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("id").alias("first_id"))
@@ -105,9 +106,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
     named = materialize(named)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "component").select("fp", "component_id")
+    labels = named.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group_key"))
     return rows.join(labels, "fp").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group_key")
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -119,7 +120,7 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id
     that repeat both id and fingerprint, one stays. All columns are kept as
     they are.
     """
-    stay = (groups.groupBy("component_id").agg(F.min(F.struct(F.col(id_col).isNull(), id_col, "fingerprint")).alias("s"))
+    stay = (groups.groupBy("group_key").agg(F.min(F.struct(F.col(id_col).isNull(), id_col, "fingerprint")).alias("s"))
             .select(F.col(f"s.{id_col}").alias("stay_id"), F.col("s.fingerprint").alias("stay_print")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row, F.col(id_col).alias("id"), F.lower(F.lpad(F.hex(fingerprint(F.col(text_col), shingle_words)), 16, "0")).alias("print"))
