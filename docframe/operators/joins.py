@@ -14,11 +14,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    One job over the (already small, usually aggregated) side counts its rows
-    and the length of their JSON form, stopping after ``max_rows + 1`` rows.
+    One job over the side adds up its rows and the bytes of their JSON form;
+    every task sends one partial sum. Store a side that is costly to compute
+    before it comes here.
     Beyond either bound the side is left as it is and Spark plans a shuffle
     join, with adaptive execution splitting skewed partitions.
     """
-    size = F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0))
-    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))), F.lit(0))
+    rows, nbytes = df.agg(F.count(F.lit(1)), size).first()
     return F.broadcast(df) if rows <= max_rows and nbytes <= max_bytes else df

@@ -76,14 +76,13 @@ USER_STAGES = [
     {"$group": {"_id": "$Department", "docs": {"$sum": 1}, "units": {"$sum": "$SaleNo"},
                 "mean_units": {"$avg": "$SaleNo"}, "largest": {"$max": "$SaleNo"}}},
     {"$sort": {"docs": -1}},
-    {"$limit": 10},
 ]
 
 
 AGGREGATE_USER_STAGES_SQL = (
     "SELECT Department AS _id, count(*)::BIGINT AS docs, coalesce(sum(SaleNo), 0)::BIGINT AS units, "
     "avg(SaleNo) AS mean_units, max(SaleNo) AS largest FROM sale_docs WHERE Department IS NOT NULL "
-    "GROUP BY Department ORDER BY docs DESC, _id LIMIT 10"
+    "GROUP BY Department ORDER BY docs DESC, _id"
 )
 
 

@@ -34,6 +34,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "true",
     "ignoreTrailingWhiteSpace": "false",
+    # Quotes inside quoted fields are doubled; a backslash is an ordinary character.
+    "escape": '"',
 }
 
 
@@ -56,6 +58,11 @@ def read_csv_strings(spark: SparkSession, paths, names: str = "ID name Departmen
     return read_csv(spark, paths, string_schema(names))
 
 
+def plain_name(path: Column) -> Column:
+    """A file path as it is named: Spark reports blanks and other characters as ``%20`` and the like."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def strip_final_cr(line) -> Column:
     """Drop one carriage return at the end of a line."""
     c = F.col(line) if isinstance(line, str) else line
@@ -111,7 +118,7 @@ def read_csv_lines(spark: SparkSession, root: str, schema: T.StructType = SALES_
 def parse_positioned_lines(numbered: DataFrame, prefix: str, schema: T.StructType = SALES_SCHEMA) -> DataFrame:
     """Parse numbered raw lines; file names are made relative to ``prefix``."""
     path = F.col("__path")
-    file_name = F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path)
+    file_name = plain_name(F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path))
     return (numbered.where(~is_blank_line("value"))
             .select(file_name.alias("file_name"), "line_no", parse_csv_line("value", schema).alias("__row"))
             .select("file_name", "line_no", *[F.col("__row").getField(f.name).alias(f.name) for f in schema.fields]))

@@ -42,9 +42,12 @@ def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFram
         write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
         if exists(spark, batch_dir(versions_root, batch_id)):
             return
-        logged = spark.read.parquet(batch_dir(log_root, batch_id))
+        # The schema is given: a batch without rows leaves no file to infer it from.
+        logged = spark.read.schema(bucketed.schema).parquet(batch_dir(log_root, batch_id))
         touched = logged.select(target).distinct()
         buckets = [r[0] for r in logged.select("log_bucket").distinct().collect()]
+        if not buckets:
+            return
         history = (spark.read.parquet(log_root)
                    .where((F.col("batch_id") <= batch_id) & F.col("log_bucket").isin(buckets))
                    .drop("batch_id", "log_bucket"))

@@ -77,6 +77,9 @@ def monthly_totals(spark: SparkSession, sink: str) -> DataFrame:
     return latest_batch(spark, sink)
 
 
+DAYS_BEFORE_EPOCH = 800_000  # more than any valid sale day lies before 1970
+
+
 def lateness_delay(days: int) -> str:
     """Watermark delay that drops rows dated before (latest day - ``days``).
 
@@ -102,13 +105,14 @@ def start_late_daily_totals(spark: SparkSession, landing_root: str, pattern: str
     days = rows.withColumn("day", valid_day("Date")).where(F.col("day").isNotNull())
     # Event time = midnight UTC of the sale day, from the epoch day number, so
     # every day is exactly 24 hours whatever the session time zone.
-    event = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400)
+    # The watermark starts at the epoch, so days are counted from before year 1.
+    event = F.timestamp_seconds((F.unix_date("day").cast("long") + DAYS_BEFORE_EPOCH) * 86400)
     totals = (days.withColumn("__event", event)
               .withWatermark("__event", lateness_delay(max_days_late))
               .groupBy("__event").agg(
                   F.coalesce(F.sum(F.col("SaleNo").cast("long")), F.lit(0).cast("long")).alias("total"),
                   F.count(F.lit(1)).alias("lines"))
-              .select(F.date_from_unix_date((F.unix_seconds("__event") / 86400).cast("int")).alias("day"),
+              .select(F.date_from_unix_date((F.unix_seconds("__event") / 86400 - DAYS_BEFORE_EPOCH).cast("int")).alias("day"),
                       "total", "lines"))
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, batch_id: write_batch_once(df, sink, batch_id)))

@@ -208,3 +208,20 @@ def test_late_file_report_matches_direct_rules_on_landed_lines(spark, data_root)
         want[r["file_name"]] = (n, late)
     got = {r["file_name"]: (r["lines"], r["late_lines"]) for r in late_file_report(lines).collect()}
     assert got == want
+
+
+def test_backslash_before_closing_quote_is_ordinary(spark, tmp_path):
+    # Made-up line: a quoted name that ends in a backslash.
+    (tmp_path / "a b+c.csv").write_text('1,"a\\",toys,5,20170101\n')
+    from docframe.sources.csv import read_csv, read_csv_lines
+
+    assert tuple(read_csv(spark, str(tmp_path)).first()) == (1, "a\\", "toys", 5, "20170101")
+    assert read_csv_lines(spark, str(tmp_path)).first()["file_name"] == "a b+c.csv"
+
+
+def test_line_faults_of_lines_with_many_quotes_and_final_returns(spark):
+    from docframe.operators.quality import line_faults
+
+    lines = [("1," + '"' * 100_000 + ",toys,5,20170101",), ('1,"a,b",toys,25\r,20170101',), ('1,"a,b",toys,25,20170101\r',)]
+    reasons = [r["reason"] for r in line_faults(spark.createDataFrame(lines, "line string").coalesce(1)).collect()]
+    assert reasons == [None, "bad_saleno", None]

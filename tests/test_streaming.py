@@ -122,3 +122,23 @@ def test_resume_after_lost_commit_entries_loads_nothing_twice(spark, tmp_path):
     again = resume_load(spark, root, f"{root}/coll", f"{root}/log2").collect()
     assert [(r["file_name"], r["line_no"], r["ID"]) for r in again] == [("landing/d/c.csv", 1, 4)]
     assert spark.read.parquet(f"{root}/coll").count() == 4
+
+
+def test_first_file_may_hold_days_before_1970(spark, tmp_path):
+    root = str(tmp_path)
+    land(root, "a.csv", ["1,a,d,5,19690105", "1,a,d,7,19690106"], 1000)
+    csv_streams.start_late_daily_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck").awaitTermination()
+    got = {(str(r["day"]), r["total"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert got == {("1969-01-05", 5), ("1969-01-06", 7)}
+
+
+def test_change_stream_goes_on_after_an_empty_file(spark, tmp_path):
+    base = spark.createDataFrame([("a", 1, "n", "d", 5, "20170101")], DOC_DDL)
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "state")
+    empty = spark.createDataFrame([], CHANGE_DDL)
+    one = spark.createDataFrame([(1, "set", "a", None, None, None, 9, None, datetime.datetime(2018, 1, 1))], CHANGE_DDL)
+    for rows in (empty, one):
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(empty.schema).parquet(feed)
+        change_stream.start_changes_upsert(spark, base, stream, root, str(tmp_path / "ck")).awaitTermination()
+    assert [r["SaleNo"] for r in change_stream.current_collection(spark, base, root).collect()] == [9]
