@@ -9,7 +9,8 @@ Semantics follow document stores rather than SQL:
   ``coalesce(p, false)``.
 * No coercion: a literal of another type than the field (a string against a
   number) never matches, instead of being cast.
-* A comparison against an array field holds when it holds for any element.
+* A comparison against an array field holds when it holds for any element, and
+  so does one against a field of the documents inside an array.
 * ``$expr`` compares expressions of the same document, ordering null below
   every value.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docframe.functions.fields import field_col, field_type
+from docframe.functions.fields import crosses_array, field_col, field_type
 
 COMPARISONS = ("$eq", "$ne", "$gt", "$gte", "$lt", "$lte")
 
@@ -83,34 +84,59 @@ def _compare(col: Column, op: str, value) -> Column:
     raise ValueError(f"unknown comparison {op}")
 
 
-def _field_condition(schema: T.StructType, path: str, cond) -> Column:
-    dtype = field_type(schema, path)
-    col = field_col(schema, path)
+def _field_condition(schema: T.StructType, path: str, cond, document: Column | None = None) -> Column:
+    return _condition(field_type(schema, path), field_col(schema, path, document), cond, crosses_array(schema, path))
+
+
+def _condition(dtype: T.DataType | None, col: Column, cond, many: bool = False) -> Column:
+    """``cond`` on one value; ``many`` tells that the value was gathered from the elements of an array."""
     if isinstance(cond, dict) and cond and all(k.startswith("$") for k in cond):
-        return _all([_operator(schema, path, dtype, col, op, arg) for op, arg in cond.items()])
-    return _operator(schema, path, dtype, col, "$eq", cond)
+        ops = dict(cond)
+        if "$regex" in ops:
+            ops["$regex"] = (ops["$regex"], ops.pop("$options", ""))
+        return _all([_operator(dtype, col, op, arg, many) for op, arg in ops.items()])
+    return _operator(dtype, col, "$eq", cond, many)
 
 
-def _operator(schema, path, dtype, col, op, arg) -> Column:
+def _operator(dtype, col, op, arg, many=False) -> Column:
     if op == "$not":
-        return ~holds(_field_condition(schema, path, arg))
+        return ~holds(_condition(dtype, col, arg, many))
     if op == "$exists":
         # A stored table has one schema, so a missing field reads as null.
-        return col.isNotNull() if arg else col.isNull()
+        present = holds(F.exists(col, lambda x: x.isNotNull())) if many and dtype is not None else col.isNotNull()
+        return present if arg else ~present
+    if op == "$all":
+        return _all([_operator(dtype, col, "$eq", v, many) for v in arg]) if arg else F.lit(False)
+    if op in ("$size", "$elemMatch"):
+        if many and isinstance(dtype, T.ArrayType):  # asks about an array inside each element
+            return holds(F.exists(col, lambda x: holds(_operator(dtype.elementType, x, op, arg))))
+        if not isinstance(dtype, T.ArrayType):
+            return F.lit(False)
+        if op == "$size":
+            return holds(col.isNotNull() & (F.size(col) == arg))
+        return holds(F.exists(col, lambda x: holds(_element_matches(dtype.elementType, x, arg))))
     if dtype is None:
         # The field is absent from every document: it behaves as null.
         col = F.lit(None)
         dtype = T.NullType()
     if isinstance(dtype, T.ArrayType):
-        elem = dtype.elementType
         if op == "$ne":
-            return ~holds(_operator(schema, path, dtype, col, "$eq", arg))
+            return ~holds(_operator(dtype, col, "$eq", arg, many))
         if op == "$nin":
-            return ~holds(_operator(schema, path, dtype, col, "$in", arg))
-        return holds(F.exists(col, lambda x: holds(_scalar_operator(elem, x, op, arg))))
+            return ~holds(_operator(dtype, col, "$in", arg, many))
+        return holds(F.exists(col, lambda x: holds(_operator(dtype.elementType, x, op, arg))))
     return _scalar_operator(dtype, col, op, arg)
 
 
+def _element_matches(dtype: T.DataType, element: Column, spec: dict) -> Column:
+    """One array element against ``$elemMatch``: operators for plain values, else a filter on its fields."""
+    if spec and all(k.startswith("$") and k not in ("$and", "$or", "$nor") for k in spec):
+        return _condition(dtype, element, spec)
+    if not isinstance(dtype, T.StructType):
+        return F.lit(False)
+    return element.isNotNull() & to_predicate(spec, dtype, element)
+
+
 def _scalar_operator(dtype, col, op, arg) -> Column:
     if op in COMPARISONS:
         if not isinstance(dtype, T.NullType) and not literal_fits(dtype, arg):
@@ -127,11 +153,16 @@ def _scalar_operator(dtype, col, op, arg) -> Column:
         if matches_null:
             pred = pred | col.isNull()
         return pred if op == "$in" else ~holds(pred)
+    if op == "$regex":
+        pattern, options = arg
+        if set(options) - set("imsx"):
+            raise ValueError(f"unsupported $options {options!r}")
+        return col.rlike(f"(?{options}){pattern}" if options else pattern) if isinstance(dtype, T.StringType) else F.lit(False)
     raise ValueError(f"unsupported filter operator {op}")
 
 
-def to_predicate(spec, schema: T.StructType) -> Column:
-    """Translate a filter document (or pass through a Column) into a predicate."""
+def to_predicate(spec, schema: T.StructType, document: Column | None = None) -> Column:
+    """Translate a filter document (or pass through a Column) into a predicate on the row, or on the struct ``document``."""
     if isinstance(spec, Column):
         return spec
     if spec is None:
@@ -141,16 +172,16 @@ def to_predicate(spec, schema: T.StructType) -> Column:
     parts = []
     for key, cond in spec.items():
         if key == "$and":
-            parts.append(_all([to_predicate(s, schema) for s in cond]))
+            parts.append(_all([to_predicate(s, schema, document) for s in cond]))
         elif key == "$or":
-            parts.append(_any([to_predicate(s, schema) for s in cond]))
+            parts.append(_any([to_predicate(s, schema, document) for s in cond]))
         elif key == "$nor":
-            parts.append(~_any([holds(to_predicate(s, schema)) for s in cond]))
-        elif key == "$expr":
+            parts.append(~_any([holds(to_predicate(s, schema, document)) for s in cond]))
+        elif key == "$expr" and document is None:
             from docframe.functions.values import to_value
             parts.append(holds(to_value(cond, schema)))
         elif key.startswith("$"):
             raise ValueError(f"unsupported top-level filter operator {key}")
         else:
-            parts.append(_field_condition(schema, key, cond))
+            parts.append(_field_condition(schema, key, cond, document))
     return _all(parts)

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docframe.functions.fields import field_col
+from docframe.functions.fields import field_col, quoted
 
 
 def is_field_ref(value) -> bool:
@@ -114,6 +114,8 @@ def to_value(expr, schema: T.StructType) -> Column:
         return expr
     if is_field_ref(expr):
         return field_col(schema, expr[1:])
+    if expr == "$$ROOT":  # the whole document
+        return F.struct(*[F.col(quoted(f.name)) for f in schema.fields])
     if is_operator_doc(expr):
         op, arg = next(iter(expr.items()))
         return _operator(op, arg, schema)

@@ -8,7 +8,8 @@ with map-side partial aggregation, ``$sort``/``$skip``/``$limit`` a top-k,
 over the whole input, never per input split.
 
 Supported stages: $match, $group, $project, $addFields (alias $set), $unset,
-$sort, $skip, $limit, $count, $unwind, $lookup. Anything else is rejected.
+$sort, $sortByCount, $skip, $limit, $count, $unwind, $lookup, $replaceRoot
+(alias $replaceWith). Anything else is rejected.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docframe.functions.fields import check_new_name, field_type, quoted
+from docframe.functions.fields import check_new_name, crosses_array, field_col, field_type, quoted
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import is_field_ref, is_operator_doc, to_value, value_type
 from docframe.operators.joins import bounded_broadcast
 from docframe.session import materialize
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# Pages that end within so many rows are taken as one top-k; deeper ones by position.
+TOP_ROWS = 100_000
+# Hidden column with a document's place in the last $sort, for a later $first or $last.
+PLACE = "__place"
 
 
 def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -45,15 +50,48 @@ def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None =
         name, spec = next(iter(stages[i].items()))
         following = next(iter(stages[i + 1])) if i + 1 < len(stages) else None
         if name == "$skip" and following == "$limit":
-            # A page: Spark keeps a per-task top (skip + limit) and skips on one small result.
-            df = df.offset(int(spec)).limit(int(stages[i + 1]["$limit"]))
+            skip, limit = int(spec), int(stages[i + 1]["$limit"])
+            # A page near the top: Spark keeps a per-task top (skip + limit) and skips on one small result.
+            df = df.offset(skip).limit(limit) if skip + limit <= TOP_ROWS else skip_rows(df, skip, limit)
             i += 2
             continue
+        if name == "$sort" and _order_is_asked(stages[i + 1:]):
+            df = _placed(df, spec)
+            i += 1
+            continue
         df = STAGES[name](df, spec, tables or {})
         i += 1
     return df
 
 
+def _order_is_asked(later: list) -> bool:
+    """Whether the next stage that gathers or reorders documents is a ``$group`` with ``$first`` or ``$last``."""
+    for stage in later:
+        name, spec = next(iter(stage.items()))
+        if name == "$group":
+            return any(isinstance(acc, dict) and ("$first" in acc or "$last" in acc) for acc in spec.values())
+        if name in ("$sort", "$sortByCount", "$count", "$skip", "$limit"):
+            return name in ("$skip", "$limit") and _order_is_asked(later[later.index(stage) + 1:])
+    return False
+
+
+def _placed(df: DataFrame, spec: dict) -> DataFrame:
+    """``df`` sorted, with each document's place in ``PLACE``.
+
+    Ascending keys are the place themselves (null is lowest in both orders);
+    otherwise the running number after the sort is.
+    """
+    ordered = _sort(df, spec, {})
+    if all(direction == 1 for direction in spec.values()):
+        keys = [*spec, *(["_id"] if "_id" not in spec and field_type(df.schema, "_id") is not None else [])]
+        return ordered.withColumn(PLACE, F.struct(*[to_value("$" + k, df.schema).alias(f"k{i}") for i, k in enumerate(keys)]))
+    return ordered.withColumn(PLACE, F.monotonically_increasing_id())
+
+
+def _visible(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != PLACE])
+
+
 def _match(df, spec, tables):
     return df.where(to_predicate(spec, df.schema))
 
@@ -78,7 +116,8 @@ def _sum_accumulator(arg, schema) -> Column:
     return F.lit(0).cast("long")
 
 
-def _accumulator(op: str, arg, schema) -> Column:
+def _accumulator(op: str, arg, full) -> Column:
+    schema = _visible(full)
     if op == "$sum":
         return _sum_accumulator(arg, schema)
     if op == "$count":
@@ -98,6 +137,13 @@ def _accumulator(op: str, arg, schema) -> Column:
         return F.collect_list(col)
     if op == "$addToSet":
         return F.sort_array(F.collect_set(col))
+    if op in ("$first", "$last"):
+        # Without a sort before, the order is that of the ids.
+        place = field_type(full, PLACE) or field_type(full, "_id")
+        if place is None:
+            return (F.first if op == "$first" else F.last)(col)
+        by = F.struct(F.col(PLACE if field_type(full, PLACE) is not None else "_id"))
+        return (F.min_by if op == "$first" else F.max_by)(col, by)
     raise ValueError(f"unsupported accumulator {op}")
 
 
@@ -145,17 +191,28 @@ def _path_tree(paths: list[str]) -> dict:
     return tree
 
 
-def _keep_struct(col: Column, dtype: T.StructType, tree: dict) -> Column:
+def _can_step_into(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.StructType) or isinstance(dtype, T.ArrayType) and _can_step_into(dtype.elementType)
+
+
+def _keep_struct(col: Column, dtype: T.DataType, tree: dict) -> Column:
+    """The fields of ``tree`` out of a document, or out of every document of an array."""
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(col, lambda x: F.when(x.isNotNull(), _keep_struct(x, dtype.elementType, tree)))
     kept = []
     for f in dtype.fields:
         sub = tree.get(f.name)
         if sub is True:
             kept.append(col.getField(f.name).alias(f.name))
-        elif isinstance(sub, dict) and isinstance(f.dataType, T.StructType):
+        elif isinstance(sub, dict) and _can_step_into(f.dataType):
             kept.append(_keep_struct(col.getField(f.name), f.dataType, sub).alias(f.name))
     return F.struct(*kept)
 
 
+def _place(df: DataFrame) -> list[Column]:
+    return [F.col(PLACE)] if PLACE in df.columns else []
+
+
 def _project(df, spec, tables):
     """Inclusion keeps input field order (nested too); exclusion drops fields."""
     if not isinstance(spec, dict) or not spec:
@@ -177,11 +234,11 @@ def _project(df, spec, tables):
         sub = tree.get(f.name)
         if sub is True:
             out.append(F.col(quoted(f.name)))
-        elif isinstance(sub, dict) and isinstance(f.dataType, T.StructType):
+        elif isinstance(sub, dict) and _can_step_into(f.dataType):
             out.append(_keep_struct(F.col(quoted(f.name)), f.dataType, sub).alias(f.name))
     for name, expr in computed.items():
-        out.append(to_value(expr, schema).alias(name))
-    projected = df.select(*out)
+        out.append(to_value(expr, _visible(schema)).alias(name))
+    projected = df.select(*out, *_place(df))
     names = projected.columns
     for name in computed:
         if any(n != name and n.lower() == name.lower() for n in names):
@@ -238,14 +295,14 @@ def _sort(df, spec, tables):
     return df.orderBy(*sort_columns(df, spec))
 
 
-def skip_rows(df: DataFrame, n: int) -> DataFrame:
-    """Drop the first ``n`` rows in the DataFrame's order, without gathering it in one task.
+def skip_rows(df: DataFrame, n: int, limit: int | None = None) -> DataFrame:
+    """Drop the first ``n`` rows in the DataFrame's order, and those after the next ``limit``, without gathering it in one task.
 
     The rows are stored once with their position inside their task
     (``monotonically_increasing_id``, which follows a sort's range order); a
     small table of per-task counts gives each task's starting position.
     """
-    if n <= 0:
+    if n <= 0 and limit is None:
         return df
     rid = F.monotonically_increasing_id()
     tagged = materialize(df.withColumn("__rid", rid).withColumn("__part", F.shiftright(rid, 33)))
@@ -253,7 +310,8 @@ def skip_rows(df: DataFrame, n: int) -> DataFrame:
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("__start", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
     positioned = tagged.join(bounded_broadcast(starts.select("__part", "__first", "__start")), "__part")
-    keep = F.col("__start") + F.col("__rid") - F.col("__first") >= n
+    position = F.col("__start") + F.col("__rid") - F.col("__first")
+    keep = position >= n if limit is None else (position >= n) & (position < n + limit)
     return positioned.where(keep).select(*[F.col(quoted(c)) for c in df.columns])
 
 
@@ -273,21 +331,33 @@ def _unwind(df, spec, tables):
     if isinstance(spec, str):
         spec = {"path": spec}
     path = spec["path"]
-    if not is_field_ref(path) or "." in path[1:]:
-        raise ValueError("$unwind needs a top-level field path such as '$departments'")
-    name = path[1:]
-    if not isinstance(field_type(df.schema, name), T.ArrayType):
-        raise ValueError(f"$unwind field {name!r} is not an array")
+    if not is_field_ref(path) or crosses_array(df.schema, path[1:]):
+        raise ValueError("$unwind needs the path of one array, such as '$departments' or '$meta.tags'")
+    head, _, rest = path[1:].partition(".")
+    if not isinstance(field_type(df.schema, path[1:]), T.ArrayType):
+        raise ValueError(f"$unwind field {path[1:]!r} is not an array")
     index_name = spec.get("includeArrayIndex")
     explode = F.posexplode_outer if spec.get("preserveNullAndEmptyArrays") else F.posexplode
-    exploded = df.select("*", explode(F.col(quoted(name))).alias("__idx", "__elem"))
-    out = [F.col("__elem").alias(name) if f.name == name else F.col(quoted(f.name)) for f in df.schema.fields]
+    exploded = df.select("*", explode(field_col(df.schema, path[1:])).alias("__idx", "__elem"))
+    element = F.col(quoted(head)).withField(rest, F.col("__elem")) if rest else F.col("__elem")
+    out = [element.alias(head) if f.name == head else F.col(quoted(f.name)) for f in df.schema.fields]
     if index_name:
         check_new_name(df.schema, index_name)
         out.append(F.col("__idx").cast("long").alias(index_name))
     return exploded.select(*out)
 
 
+def _sort_by_count(df, spec, tables):
+    """Documents per value, most frequent first, equal counts by value."""
+    return _sort(_group(df, {"_id": spec, "count": {"$sum": 1}}, tables), {"count": -1}, tables)
+
+
+def _replace_root(df, spec, tables):
+    """Each document becomes the embedded document that the expression gives."""
+    root = spec["newRoot"] if isinstance(spec, dict) and "newRoot" in spec else spec
+    return df.select(to_value(root, _visible(df.schema)).alias("__root"), *_place(df)).select("__root.*", *_place(df))
+
+
 def _lookup(df, spec, tables):
     """Left outer equi-join that nests the matching rows in an array ([] if none)."""
     source, local, foreign, as_name = (spec[k] for k in ("from", "localField", "foreignField", "as"))
@@ -318,4 +388,7 @@ STAGES = {
     "$count": _count,
     "$unwind": _unwind,
     "$lookup": _lookup,
+    "$sortByCount": _sort_by_count,
+    "$replaceRoot": _replace_root,
+    "$replaceWith": _replace_root,
 }

@@ -244,3 +244,21 @@ SORT_SKIP_LIMIT_SQL = ALL + " ORDER BY SaleNo DESC NULLS LAST, _id LIMIT 20 OFFS
 def sort_skip_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Second page of documents by units descending: skip 10, take 20."""
     return aggregate(_docs(spark, sf_dir), SORT_SKIP_LIMIT_STAGES)
+
+
+FILTER_REGEX_SQL = "SELECT * FROM sale_docs WHERE regexp_matches(Name, '(?i)[^ ] ren')"
+
+
+def filter_regex(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents whose salesperson has a later name that starts with "ren", in any letter case."""
+    return find(read_table(spark, sf_dir, DOCS), {"Name": {"$regex": "[^ ] ren", "$options": "i"}})
+
+
+FILTER_ARRAY_SQL = ("SELECT ID, Name, departments FROM rep_roster WHERE len(departments) = 0 OR "
+                    "(list_contains(departments, 'grocery') AND list_contains(departments, 'home goods'))")
+
+
+def filter_array(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Salespeople who may sell both groceries and home goods, or nothing at all."""
+    wanted = {"$or": [{"departments": {"$all": ["grocery", "home goods"]}}, {"departments": {"$size": 0}}]}
+    return find(read_table(spark, sf_dir, "rep_roster"), wanted).select("ID", "Name", "departments")
