@@ -86,9 +86,8 @@ def flag_unit_outliers(spark: SparkSession, tables_dir: str, reach: int = 3) ->
     The quartiles are exact: Spark counts each distinct value before the
     shuffle, so a large department is a short list of counts.
     """
-    name = normalize_text("Department")
     docs = (read_table(spark, tables_dir, DOCS).where("SaleNo IS NOT NULL")
-            .select("_id", F.when(name != "", name).alias("department"), "SaleNo"))
+            .select("_id", normalize_text("Department").alias("department"), "SaleNo"))
     quartile = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY SaleNo)").cast("long")
     limits = docs.groupBy(F.col("department").alias("__of")).agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3")).select(
         "__of", (F.col("q1") - reach * (F.col("q3") - F.col("q1"))).alias("low"),

@@ -101,24 +101,37 @@ def number_lines(raw: DataFrame, path_col: str = "__path") -> DataFrame:
         "line_no", (F.col("__offset") + F.col("__rid") - F.col("__first") + 1).cast("int"))
 
 
+def relative_name(path: Column, prefix: str) -> Column:
+    """A reported file path as the plain name below ``prefix``."""
+    return plain_name(F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path))
+
+
+def landed_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """``(path, file_name)`` of every file below ``root``, those without rows included; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(root)
+    path = F.col("_metadata.file_path")
+    return files.select(path.alias("path"), relative_name(path, qualified_prefix(spark, root)).alias("file_name"))
+
+
 def read_csv_lines(spark: SparkSession, root: str, schema: T.StructType = SALES_SCHEMA,
-                   glob: str = "*.csv") -> DataFrame:
+                   glob: str = "*.csv", only: list[str] | None = None) -> DataFrame:
     """Parsed CSV rows with ``file_name`` (path below ``root``) and ``line_no``.
 
     Columns: file_name, line_no, then the schema's fields. Blank lines keep
-    their number but give no row.
+    their number but give no row. ``only`` lists the paths (as ``landed_files``
+    gives them) to read; Spark leaves all other files closed.
     """
     prefix = qualified_prefix(spark, root)
-    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
-           .select(F.col("_metadata.file_path").alias("__path"), F.col("value"),
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    if only is not None:
+        files = files.where(F.col("_metadata.file_path").isin(only) if only else F.lit(False))
+    raw = (files.select(F.col("_metadata.file_path").alias("__path"), F.col("value"),
                    F.monotonically_increasing_id().alias("__rid")))
     return parse_positioned_lines(number_lines(raw), prefix, schema)
 
 
 def parse_positioned_lines(numbered: DataFrame, prefix: str, schema: T.StructType = SALES_SCHEMA) -> DataFrame:
     """Parse numbered raw lines; file names are made relative to ``prefix``."""
-    path = F.col("__path")
-    file_name = plain_name(F.when(path.startswith(prefix), path.substr(F.lit(len(prefix) + 1), F.length(path))).otherwise(path))
     return (numbered.where(~is_blank_line("value"))
-            .select(file_name.alias("file_name"), "line_no", parse_csv_line("value", schema).alias("__row"))
+            .select(relative_name(F.col("__path"), prefix).alias("file_name"), "line_no", parse_csv_line("value", schema).alias("__row"))
             .select("file_name", "line_no", *[F.col("__row").getField(f.name).alias(f.name) for f in schema.fields]))
