@@ -34,13 +34,6 @@ def shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def split_item(text: str | None) -> tuple[str, str]:
-    """Question and answer of an item given as one text: the last third of its words is the answer."""
-    words = (text or "").split()
-    cut = len(words) - len(words) // 3
-    return " ".join(words[:cut]), " ".join(words[cut:])
-
-
 class ItemIndex:
     """BM25 index over test items ``(id, question, answer)`` with block maxima.
 
@@ -59,7 +52,8 @@ class ItemIndex:
             if q or a:
                 self.items.append((item_id, Counter(q + a), shingles(q, shingle_words), shingles(a, shingle_words)))
         lengths = [sum(words.values()) for _, words, _, _ in self.items]
-        self.longest, mean = max(lengths, default=1), sum(lengths) / max(1, len(lengths))
+        self.longest = max(lengths, default=1) * 5 // 4 + 1  # with room for words put into a copy
+        mean = sum(lengths) / max(1, len(lengths))
         held = Counter(w for _, words, _, _ in self.items for w in words)
         self.terms = {w: i for i, w in enumerate(held)}
         self.weights: list[dict[int, float]] = []
@@ -89,8 +83,8 @@ class ItemIndex:
     def _blocks(self, terms: np.ndarray, starts: np.ndarray) -> Iterable[tuple[int, int]]:
         """(passage, block) pairs whose bound reaches the threshold, for texts that begin at ``starts``.
 
-        Passage ``k`` of a text covers the words from ``k`` to ``k + 2`` times the
-        longest item, so every item that a text holds lies within one of them.
+        Passage ``k`` of a text covers the words from ``k`` to ``k + 2`` times
+        ``longest``, so every item that a text holds lies within one of them.
         Passages are numbered through: that of a word at ``p`` is ``p // longest``
         plus the number of its text.
         """
@@ -149,16 +143,19 @@ class ItemIndex:
 
 def build_index(items: DataFrame, id_col: str = "item_id", question_col: str | None = None, answer_col: str | None = None,
                 text_col: str = "text", max_items: int = 200_000, **options) -> ItemIndex:
-    """Index a table of test items; without question and answer columns, ``text_col`` is split.
+    """Index a table of test items; without question and answer columns, ``text_col`` is matched as a whole.
+
+    Such an item counts as a question without an answer: a document may lack
+    ``1 - overlap`` of its shingles, wherever they stand.
 
     The index travels to every task, so a table of more than ``max_items`` is
     refused. Items without words or id are left out, repeated rows count once.
     """
-    columns = [id_col, question_col, answer_col] if question_col and answer_col else [id_col, text_col]
+    columns = [id_col, question_col, answer_col] if question_col and answer_col else [id_col, text_col, F.lit("").alias("answer")]
     rows = items.select(*columns).where(F.col(id_col).isNotNull()).distinct().limit(max_items + 1).collect()
     if len(rows) > max_items:
         raise ValueError(f"more than {max_items} test items; index them in parts")
-    return ItemIndex(sorted((r[0], *(r[1:] if len(r) == 3 else split_item(r[1]))) for r in rows), **options)
+    return ItemIndex(sorted((i, question or "", answer or "") for i, question, answer in rows), **options)
 
 
 def leaked_items(text: Column, index: ItemIndex) -> Column:

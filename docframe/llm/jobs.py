@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every (document, test item) pair where the document holds the item's question and answer."""
+    """Every (document, test item) pair where the document holds the item, if lightly edited."""
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     index = decontaminate.build_index(read_table(spark, tables_dir, "benchmark"))
     return docs.select("doc_id", F.inline(decontaminate.leaked_items(F.col("text"), index)))
