@@ -4,6 +4,8 @@ Equal windows of words hold equal word groups, so the group with the smallest
 hash (the window's anchor) brings all copies of a window into one shard. Each
 shard indexes its distinct stretches of text and matches them against the
 index. Text whose anchors occur once cannot repeat and never leaves its scan.
+An anchor with too many stretches for one index, as of a short phrase in many
+texts, has its windows counted one by one instead, spread by their content.
 """
 
 from __future__ import annotations
@@ -107,11 +109,31 @@ def _match(stretches: DataFrame, window: int, shards: int) -> DataFrame:
             .groupBy("shard").applyInPandas(shard, "anchor long, digest long, start int, end int"))
 
 
+def _count_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """The intervals of ``_match``, from how often each window's 128-bit hash occurs; no task needs a whole anchor."""
+
+    def batch(stretches: pa.Array) -> pa.Array:
+        out = []
+        for stretch in stretches:
+            words = stretch.as_py().split(b" ")
+            out.append([xxhash.xxh3_128_digest(b" ".join(words[i:i + window])) for i in range(len(words) - window + 1)])
+        return pa.array(out, pa.list_(pa.binary()))
+
+    windows = materialize(stretches.select("anchor", "digest", "copies", F.posexplode(F.arrow_udf(batch, "array<binary>")("stretch"))
+                                           .alias("at", "words")))
+    often = windows.groupBy("words").agg(F.sum("copies").alias("n")).where("n > 1").select("words")
+    found = windows.join(often.hint("merge"), "words").groupBy("anchor", "digest").agg(F.collect_set("at").alias("at"))
+    edge = lambda step: F.sort_array(F.filter("at", lambda i: ~F.array_contains("at", i + step)))  # of neighbouring windows
+    return (found.select("anchor", "digest", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("x"))
+            .select("anchor", "digest", F.col("x.first").alias("start"), (F.col("x.last") + window).alias("end")))
+
+
 def repeated_intervals(texts: DataFrame, window: int = 35, shard_stretches: int = 20_000) -> DataFrame:
     """``(key, intervals)``: word intervals of each text in which every word lies in a repeated window.
 
     ``texts(key, text)``; rows with equal texts must have equal keys. Texts
-    without repeats have no row.
+    without repeats have no row. An index holds about ``shard_stretches``
+    stretches; anchors with more are counted by window.
     """
     runs = materialize(texts.select("key", F.inline(_runs(F.col("text"), window))))
     often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("self")).where("n > 1 or self").select("anchor")
@@ -121,8 +143,15 @@ def repeated_intervals(texts: DataFrame, window: int = 35, shard_stretches: int
     each = cut.select("key", F.explode(F.arrays_zip("runs", "stretches")).alias("x")).select(
         "key", "x.runs.anchor", "x.runs.first", F.col("x.stretches").alias("stretch"), F.xxhash64("x.stretches").alias("digest"))
     distinct = materialize(each.groupBy("anchor", "digest", "stretch").agg(F.count(F.lit(1)).alias("copies")))
-    shards = max(1, -(-distinct.count() // shard_stretches))
-    matches = materialize(_match(distinct, window, shards))
+    large = F.when(F.col("count") > shard_stretches, F.struct("anchor", "count"))
+    total, crowded = distinct.groupBy("anchor").count().agg(F.sum("count"), F.collect_list(large)).first()
+    indexed = (total or 0) - sum(n for _, n in crowded)
+    if crowded:
+        anchors = F.broadcast(distinct.sparkSession.createDataFrame([(a,) for a, _ in crowded], "anchor long"))
+        counted = _count_windows(distinct.join(anchors, "anchor", "left_semi"), window)
+        distinct = distinct.join(anchors, "anchor", "left_anti")
+    matches = _match(distinct, window, max(1, -(-indexed // shard_stretches)))
+    matches = materialize(matches.unionByName(counted) if crowded else matches)
     places = each.select("key", "anchor", "digest", "first").distinct()
     return (places.join(matches.hint("merge"), ["anchor", "digest"])
             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct(
