@@ -30,7 +30,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return rules.judge(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_stop_words", "n_lines")
+        "n_stop_words", "n_lines", "n_text_words")
 
 
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+TEXT_WORDS = r"[\p{L}\p{N}][^\x20\x09-\x0D]*+"  # from a word's first letter or digit to its end
 WINDOW = 8
 
 # Frequent short words of English, German, French and Spanish.
@@ -33,7 +34,7 @@ class Threshold(NamedTuple):
     most: float | None
 
 
-# Wide enough for menus, lists and code; only texts far from prose fail.
+# Wide enough for lists and code; only texts far from prose fail, such as menus of words between bars.
 THRESHOLDS = (
     Threshold("mean_word_chars", 1.5, 25.0),
     Threshold("symbols_per_word", None, 0.5),
@@ -56,10 +57,11 @@ def _repeated_window_words(pairs: Column) -> Column:
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Counts per document row: ``id_col, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_stop_words, n_repeat_words``.
+    """Counts per document row: ``id_col, n_words, n_text_words, word_chars, n_symbols, n_lines, n_dup_lines, n_stop_words, n_repeat_words``.
 
     Words are runs without ASCII blanks, lines end at line feeds and count if
-    they hold a word. ``n_repeat_words`` counts the words inside 8-word windows
+    they hold a word. ``n_text_words`` counts the words with a letter or digit,
+    so not the signs that part others. ``n_repeat_words`` counts the words inside 8-word windows
     that occur at least twice in the text; windows are compared by 64-bit hash.
     A null or empty text has zero everywhere. Repeated rows keep a row each.
     """
@@ -71,6 +73,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sto
         starts, lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(WINDOW)])))
     counted = split.select(
         "id", F.size("w").cast("long").alias("n_words"),
+        F.regexp_count("t", F.lit(TEXT_WORDS)).cast("long").alias("n_text_words"),
         F.length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("t", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         lines.alias("lines"),
@@ -80,10 +83,10 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sto
     pairs = F.when(repeats, F.sort_array(F.transform(
         "hashes", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))))
     sorted_ = counted.select(
-        "id", "n_words", "word_chars", "n_symbols", "n_stop_words", F.size("lines").cast("long").alias("n_lines"),
+        "id", "n_words", "n_text_words", "word_chars", "n_symbols", "n_stop_words", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), pairs.alias("pairs"))
     return sorted_.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
+        F.col("id").alias(id_col), "n_words", "n_text_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
         F.when(F.col("pairs").isNotNull(), _repeated_window_words(F.col("pairs"))).otherwise(F.lit(0)).cast("long")
         .alias("n_repeat_words"))
 
@@ -94,7 +97,7 @@ def ratios() -> dict[str, Column]:
     return {
         "n_words": F.col("n_words").cast("double"),
         "mean_word_chars": share("word_chars", "n_words"),
-        "symbols_per_word": share("n_symbols", "n_words"),
+        "symbols_per_word": F.col("n_symbols") / F.greatest("n_text_words", F.lit(1)),  # signs alone are all symbols
         "stop_word_share": share("n_stop_words", "n_words"),
         "duplicate_line_share": share("n_dup_lines", "n_lines"),
         "repeated_word_share": share("n_repeat_words", "n_words"),
