@@ -61,16 +61,17 @@ def exact_spans(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def invented_examples(count: int = 600, seed: int = 3) -> tuple[list[str], list[list[tuple[str, int, int]]]]:
+def invented_examples(count: int = 1800, seed: int = 3) -> tuple[list[str], list[list[tuple[str, int, int]]]]:
     """Made-up training texts with their spans: letters, dates, counts and prices around invented contacts."""
     rng = random.Random(seed)
     digits = lambda n: "".join(rng.choices("0123456789", k=n))
     word = lambda: "".join(rng.choices("aeinorstlé", k=rng.randint(1, 11)))
     plain = (lambda: digits(rng.randint(1, 5)), lambda: f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}",
              lambda: f"{digits(2)}.{digits(2)}", lambda: f"v{digits(1)}.{digits(1)}.{digits(1)}", lambda: f"${digits(3)},{digits(3)}",
-             lambda: f"{digits(2)}:{digits(2)}", lambda: "".join(rng.choices("0123456789abcdef", k=rng.randint(24, 40))))
+             lambda: f"{digits(2)}:{digits(2)}", lambda: f"{word()} @ {word()} {word()}", lambda: f"@{word()}", lambda: "".join(rng.choices("0123456789abcdef", k=rng.randint(24, 40))))
     private = {
-        "email": lambda: f"{word()}{rng.choice(['', '.' + digits(2), '_' + word()])}{rng.choice(['@', '@', ' @ '])}{word()}{digits(1)}.{word()}.com",
+        "email": lambda: (f"{word()}{rng.choice(['', '.' + digits(2), '_' + word(), '.' + word()])}{rng.choice(['@', ' @ '])}"
+                          f"{word()}{rng.choice([digits(1), ''])}{rng.choice(['', '.' + word()])}.{rng.choice(['com', 'org', 'net', 'de'])}"),
         "ip": lambda: ".".join(str(rng.randint(0, 255)) for _ in range(4)),
         "card": lambda: rng.choice([digits(16), digits(15), f"{digits(4)} {digits(4)} {digits(4)} {digits(4)}", "-".join(digits(4) for _ in range(4))]),
         "phone": lambda: rng.choice(["+1 ", "+49 ", ""]) + rng.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"{digits(3)} {digits(3)} {digits(4)}"]),
@@ -100,14 +101,14 @@ def default_tagger() -> SpanTagger:
 def all_spans(texts: list[str | None], tagger: SpanTagger) -> list[list[dict]]:
     """Exact spans of every text plus learnt ones that touch none of them, by start.
 
-    The tagger reads every stretch with a digit or an @ and its surroundings;
-    no kind of personal data here comes without one.
+    The tagger reads every stretch with an @, or with digits over 6 characters
+    or more, and its surroundings; no kind of personal data here comes without one.
     """
     out, stretches, origin = [], [], []
     for n, text in enumerate(texts):
         out.append([{"start": s, "end": e, "kind": KINDS[k], "learnt": False} for s, k, e in exact_spans(text)])
         for m in _STRETCH.finditer(text or ""):
-            if m.end() - m.start() >= 6:
+            if m.end() - m.start() >= 6 or "@" in m.group():
                 start = max(0, m.start() - MARGIN)
                 stretches.append(text[start:m.end() + MARGIN])
                 origin.append((n, start))
