@@ -34,12 +34,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by site rules, then by words of spam hosts."""
+    """Allow or block every page by site rules, then by junk words in the host."""
     pages = spread(read_table(spark, tables_dir, "pages").select("page_id", "url"))
     sites = [url_rules.site_rule(site, verdict) for verdict, site in (
         ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
         ("block", "net/es/"), ("block", "net/fr/"))]
-    return url_rules.judge_urls(pages, [*sites, *url_rules.SPAM_HOSTS])
+    return url_rules.judge_urls(pages, [*sites, *url_rules.SPAM_WORDS])
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

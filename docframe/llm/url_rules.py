@@ -1,8 +1,9 @@
 """URL verdicts from pattern rules, found by their rarest literal token.
 
 A rule pattern is matched against ``host + path``. It is literal text with
-two special characters: ``|`` at its start anchors it to the host or to one of
-the host's dots, ``*`` stands for any characters.
+three special characters: ``|`` at its start anchors it to the host or to one of
+the host's dots, ``*`` stands for any characters, and ``#`` at its start makes
+the rest a word that the host must hold as a whole token.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ class UrlRule(NamedTuple):
     name: str | None = None
 
 
-# Hosts that sell bets, pills or tracking; they apply where no site rule does.
-SPAM_HOSTS = tuple(UrlRule(pattern, "block") for pattern in (
-    "|casino-*", "|adult-*", "|ads-*", "|free-bets.*", "|cheap-pills.*"))
+# Words in the names of junk hosts; they apply where no site rule does.
+SPAM_WORDS = tuple(UrlRule(f"#{word}", "block") for word in ("spam", "casino", "pills", "bets", "adult", "ads"))
 
 
 def site_rule(site: str, verdict: str) -> UrlRule:
@@ -50,12 +50,16 @@ def path_of(url: Column) -> Column:
 
 def whole_tokens(pattern: str) -> list[str]:
     """Letter-digit runs that every match holds as whole tokens: those not touching a ``*`` or an open end."""
+    if pattern.startswith("#"):
+        return [pattern[1:]]
     return [m.group() for m in re.finditer(TOKEN, pattern)
             if (m.start() and pattern[m.start() - 1] != "*") and (m.end() < len(pattern) and pattern[m.end()] != "*")]
 
 
 def compiled(pattern: str) -> re.Pattern:
     """The regular expression of a rule pattern, for ``match`` on host + path."""
+    if pattern.startswith("#"):
+        return re.compile(rf"(?:[^/]*(?:[^\w/]|_))?{re.escape(pattern[1:])}(?![^\W_])")
     site = pattern.startswith("|")
     body = ".*".join(re.escape(part) for part in pattern[site:].split("*"))
     return re.compile(("(?:[^/]*\\.)?" if site else "") + body, re.S)
