@@ -14,7 +14,7 @@ from docframe.llm import personal_data as private
 from docframe.llm import quality_rules as rules
 from docframe.llm import repeated_passages as passages
 from docframe.llm import secret_scan as secrets
-from docframe.llm import byte_bpe, decontaminate, quality_model, simhash, url_rules, warc
+from docframe.llm import byte_bpe, decontaminate, quality_model, sharding, simhash, url_rules, warc
 from docframe.session import new_work_dir
 from docframe.sources.tables import read_table, spread
 
@@ -106,3 +106,9 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.format("warc").load(folder).select(
         page("record_id").alias("page_id"), F.coalesce(F.length("payload").cast("long"), "payload_length").alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def shard_assignment(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Shard and slot of every document by its id, and its shard once another one is appended."""
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return sharding.place(docs, shards).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
