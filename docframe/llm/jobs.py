@@ -7,6 +7,9 @@ judgements of some documents and ``pages(page_id, url, html)`` raw web pages.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from docframe.llm import personal_data as private
 from docframe.llm import quality_rules as rules
 from docframe.llm import repeated_passages as passages
 from docframe.llm import secret_scan as secrets
+from docframe.llm import token_alignment as alignment
 from docframe.llm import byte_bpe, decontaminate, quality_model, sharding, simhash, url_rules, warc
 from docframe.session import new_work_dir
 from docframe.sources.tables import read_table, spread
@@ -112,3 +116,13 @@ def shard_assignment(spark: SparkSession, tables_dir: str, shards: int = 8) -> D
     """Shard and slot of every document by its id, and its shard once another one is appended."""
     docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return sharding.place(docs, shards).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document under a byte-level and a SentencePiece vocabulary: groups of tokens, and how common their links are."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    aligned = alignment.align(docs, (folder / "byte_bpe_50k.json").read_bytes(), (folder / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links")).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
