@@ -29,7 +29,7 @@ from docframe.session import materialize
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANK_BUCKETS = 1 << 13
 LONG_PIECE = 1000  # bytes
-MOST_RARE = 1 << 20  # rare pieces that a task remembers
+MOST_RARE = 24 << 20  # bytes of rare pieces that a task remembers, about
 
 
 def read_ranks(path: str | None = None) -> dict[str, int]:
@@ -151,16 +151,22 @@ def encode(text: Column, ranks: dict[str, int], known: dict[str, list[int]]) ->
     work and changes no result.
     """
     by_bytes = {bytes.fromhex(key): rank for key, rank in ranks.items()}
+    packed_ids = {piece: np.array(ids, np.int32).tobytes() for piece, ids in known.items()}
 
     class Pieces(dict):
         """Ids of each piece as 32-bit numbers; merges what it does not hold yet."""
 
+        held = 0
+
         def __missing__(self, piece: str) -> bytes:
-            if len(self) > len(known) + MOST_RARE:
-                self.clear()
-            ids = known.get(piece) or merge_bytes(piece.encode("utf-8", "replace"), by_bytes)
-            self[piece] = packed_ids = np.array(ids, np.int32).tobytes()
-            return packed_ids
+            if (ids := packed_ids.get(piece)) is None:
+                ids = np.array(merge_bytes(piece.encode("utf-8", "replace"), by_bytes), np.int32).tobytes()
+                self.held += len(piece) + len(ids) + 200  # with what Python adds to an entry
+                if self.held > MOST_RARE:
+                    self.clear()
+                    self.held = 0
+            self[piece] = ids
+            return ids
 
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, ids_of = regex.compile(PIECES).findall, Pieces().__getitem__

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ def spanning_links(links: DataFrame) -> DataFrame:
     and task. Memory grows with the distinct nodes a task sees, not its links.
     """
 
-    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -31,15 +31,16 @@ def spanning_links(links: DataFrame) -> DataFrame:
             return x
 
         for batch in batches:
-            kept = []
-            for u, v in zip(batch["u"].tolist(), batch["v"].tolist()):
+            kept: tuple[list[int], list[int]] = ([], [])
+            for u, v in zip(*(column.to_pylist() for column in batch.columns)):
                 a, b = root(u), root(v)
                 if a != b:
                     parent[max(a, b)] = min(a, b)
-                    kept.append((u, v))
-            yield pd.DataFrame(kept, columns=["u", "v"], dtype="int64")
+                    kept[0].append(u)
+                    kept[1].append(v)
+            yield pa.RecordBatch.from_pydict({name: pa.array(ends, pa.int64()) for name, ends in zip("uv", kept)})
 
-    return links.select("u", "v").mapInPandas(thin, _EDGE)
+    return links.select("u", "v").mapInArrow(thin, _EDGE)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

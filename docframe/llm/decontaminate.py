@@ -165,9 +165,9 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                    ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
         found, some, size = [], [], 0
-        for text in texts.to_pylist():
-            some.append(text)
-            size += len(text or "")
+        for text in texts:
+            some.append(text.as_py())
+            size += len(some[-1] or "")
             if size >= BATCH_CHARS:
                 found += index.leaks(some)
                 some, size = [], 0

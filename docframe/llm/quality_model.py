@@ -14,7 +14,6 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +88,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     chosen = clean.orderBy(F.xxhash64("id"), "id").limit(max_documents).select("id", "label")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"id": [], "text": [], "label": []}), *batches]).sort_values("id")
-        weights, bias = train(rows["text"].tolist(), rows["label"].astype(int).tolist())
-        yield pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["id"])
+        weights, bias = train([row["text"] for row in rows], [row["label"] for row in rows])
+        yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()], "bias": [bias]})
 
-    row = texts.coalesce(1).mapInPandas(learn, "weights binary, bias double").first()
+    row = texts.coalesce(1).mapInArrow(learn, "weights binary, bias double").first()
     if row is None:  # nothing to learn from
         return np.zeros(BUCKETS, dtype=np.float32), 0.0
     return np.frombuffer(row["weights"], dtype=np.float32), row["bias"]
@@ -105,6 +104,6 @@ def score(text: Column, model: tuple[np.ndarray, float]) -> Column:
     weights, bias = model
 
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.array([probability(weights, bias, features(t)) for t in texts.to_pylist()], pa.float64())
+        return pa.array([probability(weights, bias, features(t.as_py())) for t in texts], pa.float64())
 
     return F.arrow_udf(batch, "double")(text)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from itertools import accumulate
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docframe.llm.components import connected_components, spanning_links
+from docframe.operators.joins import bounded_broadcast
 from docframe.session import materialize
 
 HASH_SEED = 42
@@ -43,7 +45,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     """
 
     def batch(texts: pa.Array) -> pa.Array:
-        return pa.array([text_fingerprint(t, shingle_words) for t in texts.to_pylist()], pa.int64())
+        return pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return F.arrow_udf(batch, "long")(text.cast("binary"))
 
@@ -60,6 +62,18 @@ def segments(max_distance: int, count: int = 3) -> list[tuple[int, int, int]]:
     return [(lo, hi - lo, whole if i <= extra else whole - 1) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]
 
 
+def cheapest_split(prints: int, max_distance: int) -> list[tuple[int, int, int]]:
+    """The segments that need the fewest look-ups and false matches for so many fingerprints.
+
+    Short segments have small balls but fill up: each look-up also meets every
+    other fingerprint that happens to share the segment.
+    """
+    def cost(parts: list[tuple[int, int, int]]) -> float:
+        return sum(comb(width, bits) * (1 + prints / 2 ** width) for _, width, radius in parts for bits in range(radius + 1))
+
+    return min((segments(max_distance, count) for count in range(2, max_distance + 2)), key=cost) if max_distance else segments(0, 1)
+
+
 def flips(width: int, radius: int) -> list[int]:
     """Every pattern of at most ``radius`` set bits out of ``width``: the Hamming ball around 0."""
     ball = {0} if radius >= 0 else set()
@@ -75,7 +89,7 @@ def near_pairs(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     stored once per segment and looks up the small Hamming ball around its own
     segment; the join keeps a match only if the complete distance holds.
     """
-    parts = segments(max_distance)
+    parts = cheapest_split(prints.count(), max_distance)
     keys = [F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << width) - 1)) for lo, width, _ in parts]
     stored = prints.select("fp", F.posexplode(F.array(*keys)).alias("segment", "key"))
     balls = F.array(*[F.array(*[F.lit(x).cast("long") for x in flips(width, radius)]) for _, width, radius in parts])
@@ -102,29 +116,33 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = materialize(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")))
     prints = rows.groupBy("fp").agg(F.min("id").alias("first_id"))
     grouped = connected_components(spanning_links(near_pairs(prints.select("fp"), max_distance)))
-    named = (prints.join(grouped, prints.fp == grouped.node, "left")
-             .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
-    named = materialize(named)
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group_key"))
+    named = materialize(prints.join(grouped, prints.fp == grouped.node, "left").select("fp", "first_id", "component"))
+    smallest = materialize(named.where("component is not null").groupBy("component").agg(F.min("first_id").alias("component_id")))
+    labels = named.join(bounded_broadcast(smallest), "component", "left").select(  # a large group stays spread
+        "fp", F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.coalesce("component", "fp").alias("group_key"))
     return rows.join(labels, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group_key")
 
 
-def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       shingle_words: int = 4) -> DataFrame:
-    """The rows of ``docs`` with one row left of each near-duplicate group.
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` with one row left of each near-duplicate group, all columns as they are.
 
-    ``groups`` comes from ``near_duplicate_groups`` on the same rows and
-    ``shingle_words``. The row with the group's smallest id stays; of rows
-    that repeat both id and fingerprint, one stays. All columns are kept as
-    they are.
+    The row with the group's smallest id stays (a null id counts as largest);
+    of rows that repeat an id, the one with the smallest text hash, and of
+    equal rows one. Only rows that go, or that repeat, are looked up, so the
+    texts themselves are not shuffled while those are few enough to broadcast.
     """
-    stay = (groups.groupBy("group_key").agg(F.min(F.struct(F.col(id_col).isNull(), id_col, "fingerprint")).alias("s"))
-            .select(F.col(f"s.{id_col}").alias("stay_id"), F.col("s.fingerprint").alias("stay_print")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    keyed = docs.select(row, F.col(id_col).alias("id"), F.lower(F.lpad(F.hex(fingerprint(F.col(text_col), shingle_words)), 16, "0")).alias("print"))
-    once = Window.partitionBy("id", "print").orderBy(F.xxhash64(f"row.{text_col}"))
-    return (keyed.withColumn("n", F.row_number().over(once)).where("n = 1")
-            .join(stay, F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("print") == F.col("stay_print")), "left_semi")
-            .select("row.*"))
+    keys = [F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")]
+    groups = near_duplicate_groups(docs.select(F.struct(*keys).alias("key"), F.col(text_col).alias("text")), "key", "text", shingle_words, max_distance)
+    decided = materialize(groups.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("first"))
+                          .where("n > 1 or key <> first").select("key.id", "key.hash", F.expr("key = first").alias("stays")))
+    found = bounded_broadcast(decided).alias("d")
+    keyed = docs.select(row, *keys[1:]).alias("k")
+    marked = keyed.join(found, F.col("k.id").eqNullSafe(F.col("d.id")) & (F.col("k.hash") == F.col("d.hash")), "left")
+    left = marked.where("stays is null").select("row.*")
+    if decided.where("stays").isEmpty():
+        return left
+    return left.unionByName(marked.where("stays").select("row", "k.id", "k.hash").dropDuplicates(["id", "hash"]).select("row.*"))

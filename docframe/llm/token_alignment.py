@@ -206,7 +206,7 @@ def with_link_counts(aligned: DataFrame, most_frequent: int = 1_000_000) -> Data
     spark = aligned.sparkSession
     folder = new_work_dir(spark, "alignment")
     # Links repeat a lot: a dictionary in each file takes two or three bytes for one.
-    (aligned.withColumn("row", F.monotonically_increasing_id()).write.option("parquet.dictionary.page.size", 16 << 20)
+    (aligned.withColumns({"row": F.monotonically_increasing_id(), "n_links": F.size("links").cast("long")}).write.option("parquet.dictionary.page.size", 16 << 20)
      .option("compression", "zstd").parquet(folder))
     rows = spark.read.parquet(folder)
     each = rows.select("row", F.explode("links").alias("link"))
@@ -218,6 +218,7 @@ def with_link_counts(aligned: DataFrame, most_frequent: int = 1_000_000) -> Data
     frequent = F.broadcast(pairs.where(F.col("n") >= least))
     rare = each.join(frequent.select("link"), "link", "left_anti").join(pairs.where(F.col("n") < least).hint("merge"), "link")
     sums = each.join(frequent, "link").unionByName(rare).groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    return rows.join(sums, "row", "left").select(
-        *[F.col(f"`{c}`") for c in aligned.columns if c != "links"], F.size("links").cast("long").alias("n_links"),
+    rest = [c for c in aligned.columns if c != "links"]
+    return rows.select("row", *[F.col(f"`{c}`") for c in rest], "n_links").join(sums, "row", "left").select(
+        *[F.col(f"`{c}`") for c in rest], "n_links",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")])
