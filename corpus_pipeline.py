@@ -23,8 +23,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every near-duplicate group."""
-    docs = spread(docs)
-    return simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4), shingle_words=4)
+    return simhash.one_per_group(spread(docs), shingle_words=4, max_distance=4)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +37,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     found = spread(docs).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                                 personal_data.find_spans(F.col("text")).alias("spans"))
     text = found.select("row", personal_data.masked(F.col("row.text"), F.col("spans")).alias("text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return text.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
