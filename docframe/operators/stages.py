@@ -9,7 +9,7 @@ over the whole input, never per input split.
 
 Supported stages: $match, $group, $project, $addFields (alias $set), $unset,
 $sort, $sortByCount, $skip, $limit, $count, $unwind, $lookup, $replaceRoot
-(alias $replaceWith). Anything else is rejected.
+(alias $replaceWith), $setWindowFields, $merge. Anything else is rejected.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from docframe.functions.fields import check_new_name, crosses_array, field_col,
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import is_field_ref, is_operator_doc, to_value, value_type
 from docframe.operators.joins import bounded_broadcast
+from docframe.operators.windows import set_window_fields
 from docframe.session import materialize
+from docframe.sources.parts import merge_into
 
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 # Pages that end within so many rows are taken as one top-k; deeper ones by position.
@@ -34,7 +36,8 @@ PLACE = "__place"
 def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Apply ``stages`` in order to ``df``; an empty list returns ``df`` unchanged.
 
-    ``tables`` maps collection names to DataFrames for ``$lookup``.
+    ``tables`` maps collection names to DataFrames for ``$lookup``, and to
+    folders of collections in parts (``docframe.sources.parts``) for ``$merge``.
     """
     if not isinstance(stages, (list, tuple)):
         raise ValueError("stages must be a list of stage documents")
@@ -65,9 +68,11 @@ def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None =
 
 
 def _order_is_asked(later: list) -> bool:
-    """Whether the next stage that gathers or reorders documents is a ``$group`` with ``$first`` or ``$last``."""
+    """Whether the next stage that gathers or reorders documents is a ``$merge``, or a ``$group`` with ``$first`` or ``$last``."""
     for stage in later:
         name, spec = next(iter(stage.items()))
+        if name == "$merge":
+            return True
         if name == "$group":
             return any(isinstance(acc, dict) and ("$first" in acc or "$last" in acc) for acc in spec.values())
         if name in ("$sort", "$sortByCount", "$count", "$skip", "$limit"):
@@ -334,11 +339,15 @@ def _unwind(df, spec, tables):
     if not is_field_ref(path) or crosses_array(df.schema, path[1:]):
         raise ValueError("$unwind needs the path of one array, such as '$departments' or '$meta.tags'")
     head, _, rest = path[1:].partition(".")
-    if not isinstance(field_type(df.schema, path[1:]), T.ArrayType):
-        raise ValueError(f"$unwind field {path[1:]!r} is not an array")
+    kind, outer = field_type(df.schema, path[1:]), bool(spec.get("preserveNullAndEmptyArrays"))
+    if kind is None and not spec.get("includeArrayIndex"):  # no document has the field
+        return df if outer else df.where(F.lit(False))
+    values = F.array().cast("array<void>") if kind is None else field_col(df.schema, path[1:])
+    if kind is not None and not isinstance(kind, T.ArrayType):  # a single value counts as its own only element
+        values = F.when(values.isNotNull(), F.array(values))
     index_name = spec.get("includeArrayIndex")
-    explode = F.posexplode_outer if spec.get("preserveNullAndEmptyArrays") else F.posexplode
-    exploded = df.select("*", explode(field_col(df.schema, path[1:])).alias("__idx", "__elem"))
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = df.select("*", explode(values).alias("__idx", "__elem"))
     element = F.col(quoted(head)).withField(rest, F.col("__elem")) if rest else F.col("__elem")
     out = [element.alias(head) if f.name == head else F.col(quoted(f.name)) for f in df.schema.fields]
     if index_name:
@@ -375,6 +384,16 @@ def _lookup(df, spec, tables):
     return joined.select(*out, F.coalesce(F.col("__matches"), empty).alias(as_name))
 
 
+def _merge(df, spec, tables):
+    """Merge the documents, in the order of a ``$sort`` before, into a stored collection; gives that collection."""
+    spec = {"into": spec} if isinstance(spec, str) else spec
+    if set(spec) - {"into", "on", "whenMatched", "whenNotMatched"} or not isinstance(tables.get(spec.get("into")), str):
+        raise ValueError("$merge needs the name of a collection in parts, given as a folder")
+    if PLACE not in df.columns:  # any order will do
+        df = df.withColumn(PLACE, F.lit(0))
+    return merge_into(df, tables[spec["into"]], [PLACE], spec.get("on", "_id"), spec.get("whenMatched", "merge"), spec.get("whenNotMatched", "insert"))
+
+
 STAGES = {
     "$match": _match,
     "$group": _group,
@@ -391,4 +410,6 @@ STAGES = {
     "$sortByCount": _sort_by_count,
     "$replaceRoot": _replace_root,
     "$replaceWith": _replace_root,
+    "$merge": _merge,
+    "$setWindowFields": lambda df, spec, tables: set_window_fields(df, spec),
 }

@@ -80,6 +80,17 @@ def test_arithmetic_and_conditionals(sales_odd):
     assert out.schema["units"].dataType.simpleString() == "bigint"
 
 
+def test_unwind_of_missing_and_single_values(spark):
+    df = spark.createDataFrame([("1", "abc"), ("2", None)], "_id string, d string")
+    assert aggregate(df, [{"$unwind": "$tags"}]).count() == 0
+    assert aggregate(df, [{"$unwind": "$d"}]).collect() == [("1", "abc")]
+    for path in ("$tags", "$d"):
+        kept = aggregate(df, [{"$unwind": {"path": path, "preserveNullAndEmptyArrays": True}}])
+        assert sorted(kept.collect()) == [("1", "abc"), ("2", None)]
+    indexed = aggregate(df, [{"$unwind": {"path": "$tags", "includeArrayIndex": "at", "preserveNullAndEmptyArrays": True}}])
+    assert sorted(indexed.collect()) == [("1", "abc", None), ("2", None, None)]
+
+
 def test_unwind_with_index(spark):
     roster = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, None)], "ID int, departments array<string>")
     out = aggregate(roster, [
