@@ -30,31 +30,44 @@ from docframe.streaming.sinks import batch_dir, latest_per_key, write_batch_once
 LOG_BUCKETS = 256
 
 
+def log_changes(batch: DataFrame, state_root: str, batch_id: int, target: str = "target_id") -> DataFrame:
+    """Store a batch's changes in the log, once; returns them as logged."""
+    log_root = f"{state_root.rstrip('/')}/log"
+    bucketed = batch.withColumn("log_bucket", F.pmod(F.xxhash64(F.col(target)), F.lit(LOG_BUCKETS)))
+    write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
+    # The schema is given: a batch without rows leaves no file to infer it from.
+    return batch.sparkSession.read.schema(bucketed.schema).parquet(batch_dir(log_root, batch_id))
+
+
+def touched_history(spark: SparkSession, base: DataFrame, logged: DataFrame, state_root: str, batch_id: int, key: str = "_id",
+                    target: str = "target_id") -> tuple[DataFrame, DataFrame] | None:
+    """The stored documents that a logged batch touches, and all their changes up to it with a ``batch_id``; None for no rows."""
+    touched = logged.select(target).distinct()
+    buckets = [r[0] for r in logged.select("log_bucket").distinct().collect()]
+    if not buckets:
+        return None
+    history = (spark.read.parquet(f"{state_root.rstrip('/')}/log")
+               .where((F.col("batch_id") <= batch_id) & F.col("log_bucket").isin(buckets)).drop("log_bucket"))
+    keys = touched.select(F.col(target).alias(key))
+    return base.join(bounded_broadcast(keys), key, "left_semi"), history.join(bounded_broadcast(touched), target, "left_semi")
+
+
 def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFrame, state_root: str,
                          checkpoint: str, available_now: bool = True, key: str = "_id",
                          target: str = "target_id") -> StreamingQuery:
     """Start applying the streaming DataFrame ``changes`` to the collection ``base``."""
-    log_root = f"{state_root.rstrip('/')}/log"
     versions_root = f"{state_root.rstrip('/')}/versions"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        bucketed = batch.withColumn("log_bucket", F.pmod(F.xxhash64(F.col(target)), F.lit(LOG_BUCKETS)))
-        write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
+        logged = log_changes(batch, state_root, batch_id, target)
         if exists(spark, batch_dir(versions_root, batch_id)):
             return
-        # The schema is given: a batch without rows leaves no file to infer it from.
-        logged = spark.read.schema(bucketed.schema).parquet(batch_dir(log_root, batch_id))
-        touched = logged.select(target).distinct()
-        buckets = [r[0] for r in logged.select("log_bucket").distinct().collect()]
-        if not buckets:
+        found = touched_history(spark, base, logged, state_root, batch_id, key, target)
+        if found is None:
             return
-        history = (spark.read.parquet(log_root)
-                   .where((F.col("batch_id") <= batch_id) & F.col("log_bucket").isin(buckets))
-                   .drop("batch_id", "log_bucket"))
-        history = history.join(bounded_broadcast(touched), target, "left_semi")
-        keys = touched.select(F.col(target).alias(key))
-        docs = base.join(bounded_broadcast(keys), key, "left_semi")
-        merged = merge_changes(docs, history, key=key, target=target)
+        docs, history = found
+        merged = merge_changes(docs, history.drop("batch_id"), key=key, target=target)
+        keys = logged.select(F.col(target).alias(key)).distinct()
         versions = (keys.join(merged.withColumn("present", F.lit(True)), key, "left")
                     .withColumn("present", F.coalesce("present", F.lit(False))))
         write_batch_once(versions, versions_root, batch_id)
