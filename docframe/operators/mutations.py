@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from docframe.functions.fields import check_new_name, field_type, quoted
 from docframe.functions.filters import holds, literal_fits, to_predicate
 from docframe.operators.joins import bounded_broadcast
+from docframe.session import materialize
 
 SALE_FIELDS = ["ID", "Name", "Department", "SaleNo", "Date"]
 
@@ -78,7 +79,7 @@ def insert_documents(df: DataFrame, batch: DataFrame, key: str = "_id") -> tuple
     """
     k = quoted(key)
     batch = batch.select(*[F.col(quoted(c)) for c in df.columns])
-    per_key = batch.groupBy(F.col(k)).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = materialize(batch.groupBy(F.col(k)).agg(F.count(F.lit(1)).alias("__n")))  # checked for size, then joined twice
     existing = df.select(F.col(k)).join(bounded_broadcast(per_key.select(k)), key, "inner").withColumn("__exists", F.lit(True))
     checked = (batch.join(per_key, key, "left").join(existing, key, "left")
                .withColumn("reason", F.when(F.col("__exists"), F.lit("_id already exists"))

@@ -59,35 +59,41 @@ def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None =
             i += 2
             continue
         if name == "$sort" and _order_is_asked(stages[i + 1:]):
-            df = _placed(df, spec)
+            df = _placed(df, spec, cut=any(next(iter(s)) in ("$skip", "$limit") for s in stages[i + 1:]))
             i += 1
             continue
+        if name == "$lookup" and following == "$unwind" and (joined := _lookup_rows(df, spec, stages[i + 1]["$unwind"], tables or {})) is not None:
+            df = joined
+            i += 2
+            continue
         df = STAGES[name](df, spec, tables or {})
         i += 1
     return df
 
 
 def _order_is_asked(later: list) -> bool:
-    """Whether the next stage that gathers or reorders documents is a ``$merge``, or a ``$group`` with ``$first`` or ``$last``."""
+    """Whether the next stage that gathers or reorders documents is a ``$merge``, or a ``$group`` with ``$first``, ``$last`` or ``$push``."""
     for stage in later:
         name, spec = next(iter(stage.items()))
         if name == "$merge":
             return True
         if name == "$group":
-            return any(isinstance(acc, dict) and ("$first" in acc or "$last" in acc) for acc in spec.values())
+            return any(isinstance(acc, dict) and {"$first", "$last", "$push"} & set(acc) for acc in spec.values())
         if name in ("$sort", "$sortByCount", "$count", "$skip", "$limit"):
             return name in ("$skip", "$limit") and _order_is_asked(later[later.index(stage) + 1:])
     return False
 
 
-def _placed(df: DataFrame, spec: dict) -> DataFrame:
-    """``df`` sorted, with each document's place in ``PLACE``.
+def _placed(df: DataFrame, spec: dict, cut: bool) -> DataFrame:
+    """``df`` with each document's place in the order of ``spec`` in ``PLACE``.
 
-    Ascending keys are the place themselves (null is lowest in both orders);
-    otherwise the running number after the sort is.
+    Ascending keys are the place themselves (null is lowest in both orders),
+    so the rows need no sort unless a page is ``cut`` from them; otherwise the
+    running number after the sort is.
     """
-    ordered = _sort(df, spec, {})
-    if all(direction == 1 for direction in spec.values()):
+    ascending = all(direction == 1 for direction in spec.values())
+    ordered = df if ascending and not cut else _sort(df, spec, {})
+    if ascending:
         keys = [*spec, *(["_id"] if "_id" not in spec and field_type(df.schema, "_id") is not None else [])]
         return ordered.withColumn(PLACE, F.struct(*[to_value("$" + k, df.schema).alias(f"k{i}") for i, k in enumerate(keys)]))
     return ordered.withColumn(PLACE, F.monotonically_increasing_id())
@@ -139,7 +145,10 @@ def _accumulator(op: str, arg, full) -> Column:
     if op == "$max":
         return F.max(col)
     if op == "$push":
-        return F.collect_list(col)
+        if field_type(full, PLACE) is None:
+            return F.collect_list(col)
+        placed = F.collect_list(F.when(col.isNotNull(), F.struct(F.col(PLACE).alias("place"), col.alias("value"))))
+        return F.transform(F.array_sort(placed, _by_place), lambda x: x["value"])
     if op == "$addToSet":
         return F.sort_array(F.collect_set(col))
     if op in ("$first", "$last"):
@@ -152,6 +161,10 @@ def _accumulator(op: str, arg, full) -> Column:
     raise ValueError(f"unsupported accumulator {op}")
 
 
+def _by_place(a: Column, b: Column) -> Column:
+    return F.when(a["place"] < b["place"], -1).when(a["place"] > b["place"], 1).otherwise(0)
+
+
 def _group(df, spec, tables):
     if not isinstance(spec, dict) or "_id" not in spec:
         raise ValueError("$group needs an _id")
@@ -375,7 +388,7 @@ def _lookup(df, spec, tables):
     right = tables[source]
     nested = (right.groupBy(to_value("$" + foreign, right.schema).alias("__key"))
               .agg(F.collect_list(F.struct(*[F.col(quoted(c)) for c in right.columns])).alias("__matches")))
-    nested = bounded_broadcast(nested)
+    nested = bounded_broadcast(materialize(nested))  # stored, as its size is checked before it is joined
     key = to_value("$" + local, df.schema)
     joined = df.join(nested, key.eqNullSafe(nested["__key"]), "left")
     empty = F.array().cast(nested.schema["__matches"].dataType)
@@ -384,6 +397,24 @@ def _lookup(df, spec, tables):
     return joined.select(*out, F.coalesce(F.col("__matches"), empty).alias(as_name))
 
 
+def _lookup_rows(df, spec, unwind, tables):
+    """``$lookup`` with ``$unwind`` of its result: a plain join, without gathering a key's matches in an array.
+
+    None if the ``$unwind`` is of another field or asks for the places in the array.
+    """
+    unwind = {"path": unwind} if isinstance(unwind, str) else unwind
+    source, as_name = spec["from"], spec["as"]
+    if unwind.get("path") != f"${as_name}" or unwind.get("includeArrayIndex") or source not in tables or "." in as_name:
+        return None
+    check_new_name(df.schema, as_name)
+    right = tables[source]
+    rows = bounded_broadcast(materialize(right.select(
+        to_value("$" + spec["foreignField"], right.schema).alias("__key"), F.struct(*[F.col(quoted(c)) for c in right.columns]).alias("__match"))))
+    joined = df.join(rows, to_value("$" + spec["localField"], df.schema).eqNullSafe(rows["__key"]),
+                     "left" if unwind.get("preserveNullAndEmptyArrays") else "inner")
+    return joined.select(*[F.col(quoted(c)) for c in df.columns if c != as_name], F.col("__match").alias(as_name))
+
+
 def _merge(df, spec, tables):
     """Merge the documents, in the order of a ``$sort`` before, into a stored collection; gives that collection."""
     spec = {"into": spec} if isinstance(spec, str) else spec

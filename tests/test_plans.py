@@ -5,7 +5,7 @@ import os
 import pytest
 
 from docframe.operators.merge import merge_changes
-from docframe.plans import documents, sales_filters, sales_mutations, sales_reports
+from docframe.plans import documents, sales_filters, sales_mutations, sales_reports, sales_upkeep
 from docframe.sources.tables import read_table
 
 
@@ -78,3 +78,7 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     assert bounded_broadcast(small, max_rows=5) is small
     assert bounded_broadcast(small, max_bytes=500) is small
     assert bounded_broadcast(small) is not small
+
+
+def test_latest_documents_need_no_sort(spark, sf):
+    assert "rangepartitioning" not in plan(sales_upkeep.latest_sale_per_rep(spark, sf))

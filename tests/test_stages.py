@@ -91,6 +91,25 @@ def test_unwind_of_missing_and_single_values(spark):
     assert sorted(indexed.collect()) == [("1", "abc", None), ("2", None, None)]
 
 
+def test_push_follows_the_sort_over_many_tasks(spark):
+    df = spark.range(2000).selectExpr("lpad(id, 4, '0') AS _id", "id % 3 AS g", "(id * 7919) % 2003 AS v").repartition(16)
+    for direction in (1, -1):
+        got = aggregate(df, [{"$sort": {"v": direction}}, {"$group": {"_id": "$g", "all": {"$push": "$v"}}}]).collect()
+        assert len(got) == 3 and all(r["all"] == sorted(r["all"], reverse=direction == -1) and len(r["all"]) > 600 for r in got)
+
+
+def test_lookup_with_unwind_is_one_join(spark):
+    df = spark.createDataFrame([("1", 1), ("2", 2), ("3", None)], "_id string, ID int")
+    reps = spark.createDataFrame([(1, "a"), (1, "b"), (None, "n")], "ID int, Name string")
+    lookup = {"$lookup": {"from": "reps", "localField": "ID", "foreignField": "ID", "as": "rep"}}
+    for keep in (False, True):
+        unwind = {"$unwind": {"path": "$rep", "preserveNullAndEmptyArrays": keep}}
+        joined = aggregate(df, [lookup, unwind], {"reps": reps})
+        apart = aggregate(aggregate(df, [lookup], {"reps": reps}), [unwind])
+        assert joined.columns == apart.columns and sorted(map(str, joined.collect())) == sorted(map(str, apart.collect()))
+        assert "collect_list" not in joined._jdf.queryExecution().toString()
+
+
 def test_unwind_with_index(spark):
     roster = spark.createDataFrame([(1, ["a", "b", "a"]), (2, []), (3, None)], "ID int, departments array<string>")
     out = aggregate(roster, [
