@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docframe.llm.components import connected_components, spanning_links
+from docframe.operators.components import connected_components, spanning_links
 from docframe.operators.joins import bounded_broadcast
 from docframe.session import materialize
 
