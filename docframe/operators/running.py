@@ -50,10 +50,10 @@ def running(rows: DataFrame, keys: list[str], order: list[str], values: dict[str
     group = [F.col(quoted(k)) for k in keys]
     earlier = Window.partitionBy(*group).orderBy(SHARE).rowsBetween(Window.unboundedPreceding, -1)
     shares = named.groupBy(*group, SHARE).agg(*[fold(f"__{name}").alias(name) for name, (fold, _) in folds.items()])
-    carried = shares.select(*[c.alias(f"__key{i}") for i, c in enumerate(group)], F.col(SHARE).alias("__at"),
+    carried = shares.select(*[c.alias(f"__group_of{i}") for i, c in enumerate(group)], F.col(SHARE).alias("__share_of"),
                             F.count(F.lit(1)).over(earlier).alias("__before"),
                             *[fold(name).over(earlier).alias(f"__carried_{name}") for name, (fold, _) in folds.items()])
-    same = reduce(lambda a, b: a & b, [c.eqNullSafe(F.col(f"__key{i}")) for i, c in enumerate(group)], F.col(SHARE) == F.col("__at"))
+    same = reduce(lambda a, b: a & b, [c.eqNullSafe(F.col(f"__group_of{i}")) for i, c in enumerate(group)], F.col(SHARE) == F.col("__share_of"))
     joined = named.join(F.broadcast(carried.where("__before > 0")), same, "left")
     here = (Window.partitionBy(*group, SHARE).orderBy(*[F.col(quoted(c)) for c in order])
             .rowsBetween(Window.unboundedPreceding, 0 if current else -1))

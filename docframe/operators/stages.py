@@ -9,11 +9,14 @@ over the whole input, never per input split.
 
 Supported stages: $match, $group, $project, $addFields (alias $set), $unset,
 $sort, $sortByCount, $skip, $limit, $count, $unwind, $lookup, $replaceRoot
-(alias $replaceWith), $setWindowFields, $merge. Anything else is rejected.
+(alias $replaceWith), $setWindowFields, $densify, $fill, $bucket, $bucketAuto,
+$facet, $unionWith, $merge. Anything else is rejected.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,9 @@ from pyspark.sql import types as T
 from docframe.functions.fields import check_new_name, crosses_array, field_col, field_type, quoted
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import is_field_ref, is_operator_doc, to_value, value_type
+from docframe.operators.gaps import densify, fill
 from docframe.operators.joins import bounded_broadcast
+from docframe.operators.running import dealt, running
 from docframe.operators.windows import set_window_fields
 from docframe.session import materialize
 from docframe.sources.parts import merge_into
@@ -415,6 +420,76 @@ def _lookup_rows(df, spec, unwind, tables):
     return joined.select(*[F.col(quoted(c)) for c in df.columns if c != as_name], F.col("__match").alias(as_name))
 
 
+def _bucket(df, spec, tables):
+    """Documents grouped into ``[boundary, next boundary)``; all others, nulls included, under ``default``."""
+    edges, by = spec["boundaries"], to_value(spec["groupBy"], df.schema)
+    if len(edges) < 2 or any(a >= b for a, b in zip(edges, edges[1:])):
+        raise ValueError("$bucket needs rising boundaries")
+    if "default" not in spec and not df.where(by.isNull() | (by < edges[0]) | (by >= edges[-1])).isEmpty():
+        raise ValueError("$bucket without a default holds documents outside its boundaries")
+    lower = F.lit(spec.get("default"))
+    for low, high in zip(edges, edges[1:]):
+        lower = F.when((by >= low) & (by < high), F.lit(low)).otherwise(lower)
+    grouped = _group(df.withColumn("__bucket", lower), {"_id": "$__bucket", **spec.get("output", {"count": {"$sum": 1}})}, tables)
+    return _sort(grouped, {"_id": 1}, tables)
+
+
+def _bucket_auto(df, spec, tables):
+    """Up to ``buckets`` groups of about equal size; equal values never part.
+
+    Documents are first counted by value and the counts added up over ranges
+    of values, so no task sorts the documents. The driver then looks up one
+    upper value a bucket.
+    """
+    if set(spec) != {"groupBy", "buckets"}:
+        raise ValueError("$bucketAuto takes groupBy and buckets")
+    values = df.groupBy(to_value(spec["groupBy"], df.schema).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    summed = materialize(running(dealt(values, [], ["value"]), [], ["value"], {"upto": ("sum", F.col("n"))}))
+    total = summed.agg(F.max("upto")).first()[0] or 0
+    size, taken, ends = max(1, (2 * total + spec["buckets"]) // (2 * spec["buckets"])), 0, []
+    while taken < total:
+        last = len(ends) == spec["buckets"] - 1
+        taken = total if last else summed.where(F.col("upto") >= min(total, taken + size)).agg(F.min("upto")).first()[0]
+        ends.append(taken)
+    number = F.lit(0)
+    for end in ends[:-1]:
+        number = number + (F.col("upto") > end).cast("int")
+    one = summed.groupBy(number.alias("bucket")).agg(  # null is the lowest value, and min and max skip it
+        F.when(F.max(F.col("value").isNull()), F.lit(None)).otherwise(F.min("value")).alias("low"), F.max("value").alias("high"), F.sum("n").alias("count"))
+    after = F.lead("low").over(Window.orderBy("bucket"))  # as many rows as buckets
+    return one.select(F.struct(F.col("low").alias("min"), F.coalesce(after, "high").alias("max")).alias("_id"), "count").orderBy("_id.min")
+
+
+def _union_with(df, spec, tables):
+    """The documents, then those of another collection or of a pipeline over it; fields missing on one side are null."""
+    spec = {"coll": spec} if isinstance(spec, str) else spec
+    if spec.get("coll") not in tables:
+        raise ValueError(f"$unionWith source {spec.get('coll')!r} was not given")
+    return df.unionByName(aggregate(tables[spec["coll"]], spec.get("pipeline", []), tables), allowMissingColumns=True)
+
+
+GATHERS = {"$group", "$sortByCount", "$count", "$bucket", "$bucketAuto"}
+
+
+def _facet(df, spec, tables):
+    """One document with an array for each named pipeline, in the order it gives.
+
+    The input is read once: the fields that the pipelines name are stored and
+    every pipeline starts from there. Only pipelines that group first can do
+    with fewer fields than all.
+    """
+    text, fields = json.dumps(list(spec.values())), df.columns
+    if all(any(next(iter(stage)) in GATHERS for stage in stages) for stages in spec.values()) and "$$" not in text:
+        fields = [c for c in fields if c in text] or fields[:1]
+    shared, one = materialize(df.select(*[F.col(quoted(c)) for c in fields])), None
+    for name, stages in spec.items():
+        found = aggregate(shared, stages, tables)
+        rows = found.select(F.struct(F.monotonically_increasing_id().alias("place"), F.struct(*[F.col(quoted(c)) for c in found.columns]).alias("value")).alias("row"))
+        part = rows.agg(F.transform(F.array_sort(F.collect_list("row"), _by_place), lambda x: x["value"]).alias(name)).withColumn("__one", F.lit(1))
+        one = part if one is None else one.join(part, "__one")
+    return one.select(*[F.col(quoted(name)) for name in spec])
+
+
 def _merge(df, spec, tables):
     """Merge the documents, in the order of a ``$sort`` before, into a stored collection; gives that collection."""
     spec = {"into": spec} if isinstance(spec, str) else spec
@@ -442,5 +517,11 @@ STAGES = {
     "$replaceRoot": _replace_root,
     "$replaceWith": _replace_root,
     "$merge": _merge,
+    "$bucket": _bucket,
+    "$bucketAuto": _bucket_auto,
+    "$facet": _facet,
+    "$unionWith": _union_with,
+    "$densify": lambda df, spec, tables: densify(df, spec),
+    "$fill": lambda df, spec, tables: fill(df, spec),
     "$setWindowFields": lambda df, spec, tables: set_window_fields(df, spec),
 }

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docframe.functions.dates import valid_day
+from docframe.operators.asof import latest_before
+from docframe.operators.components import connected_components
 from docframe.operators.history import versions
+from docframe.operators.merge import dedupe_changes
 from docframe.operators.stages import aggregate
 from docframe.session import new_work_dir
 from docframe.sources.tables import read_table
@@ -24,10 +27,10 @@ RUNNING_REP_TOTALS = [{"$setWindowFields": {
     "output": {"running_total": {"$sum": "$SaleNo", "window": {"documents": ["unbounded", "current"]}},
                "last_30_days": {"$sum": "$SaleNo", "window": {"range": [-29, 0], "unit": "day"}}}}}]
 
+_DATED = ("WITH sales AS (SELECT *, CASE WHEN regexp_full_match(Date, '[0-9]{8}') AND Date >= '00010101' "
+          "THEN TRY_CAST(concat_ws('-', Date[1:4], Date[5:6], Date[7:8]) AS DATE) END AS day FROM sale_docs)")
 RUNNING_REP_TOTALS_SQL = (
-    "WITH sales AS (SELECT *, CASE WHEN regexp_full_match(Date, '[0-9]{8}') AND Date >= '00010101' "
-    "THEN TRY_CAST(concat_ws('-', Date[1:4], Date[5:6], Date[7:8]) AS DATE) END AS day FROM sale_docs) "
-    "SELECT _id, ID, Date, SaleNo, "
+    f"{_DATED} SELECT _id, ID, Date, SaleNo, "
     "CAST(coalesce(sum(SaleNo) OVER (PARTITION BY ID ORDER BY day, _id ROWS UNBOUNDED PRECEDING), 0) AS BIGINT) AS running_total, "
     "CAST(coalesce(sum(SaleNo) OVER (PARTITION BY ID ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW), 0) "
     "AS BIGINT) AS last_30_days FROM sales WHERE ID IS NOT NULL AND day IS NOT NULL")
@@ -35,6 +38,67 @@ RUNNING_REP_TOTALS_SQL = (
 
 def running_rep_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dated sale with its salesperson's total so far and over the last 30 days."""
-    sales = read_table(spark, sf_dir, "sale_docs").select("_id", "ID", "Date", "SaleNo", valid_day("Date").alias("day"))
-    dated = sales.where(F.col("ID").isNotNull() & F.col("day").isNotNull())
-    return aggregate(dated, RUNNING_REP_TOTALS).drop("day")
+    return aggregate(_dated(spark, sf_dir).select("_id", "ID", "Date", "SaleNo", "day"), RUNNING_REP_TOTALS).drop("day")
+
+
+def _dated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales by a known salesperson on a real ``day``."""
+    return read_table(spark, sf_dir, "sale_docs").withColumn("day", valid_day("Date")).where("ID is not null and day is not null")
+
+
+_BY_MONTH = {"partitionByFields": ["ID"], "output": {"Department": {"method": "locf"}}}
+FILL_MISSING_MONTHS = [
+    {"$densify": {"field": "month", "partitionByFields": ["ID"], "range": {"step": 1, "unit": "month", "bounds": "partition"}}},
+    {"$fill": {"output": {"total": {"value": 0}, "docs": {"value": 0}}}},
+    {"$fill": {**_BY_MONTH, "sortBy": {"month": 1}}}, {"$fill": {**_BY_MONTH, "sortBy": {"month": -1}}}]
+
+FILL_MISSING_MONTHS_SQL = (
+    f"{_DATED}, months AS (SELECT ID, CAST(date_trunc('month', day) AS DATE) AS month, coalesce(sum(SaleNo), 0) AS total, count(*) AS docs, "
+    "arg_max(Department, struct_pack(d := day, i := _id)) FILTER (WHERE Department IS NOT NULL) AS Department "
+    "FROM sales WHERE ID IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2), "
+    "series AS (SELECT ID, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM months GROUP BY ID) "
+    "SELECT ID, strftime(month, '%Y%m') AS year_month, CAST(coalesce(total, 0) AS BIGINT) AS total, coalesce(docs, 0) AS docs, "
+    "coalesce(last_value(Department IGNORE NULLS) OVER (PARTITION BY ID ORDER BY month), first_value(Department IGNORE NULLS) OVER "
+    "(PARTITION BY ID ORDER BY month ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS Department FROM series LEFT JOIN months USING (ID, month)")
+
+
+def fill_missing_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Units, documents and department of every salesperson for each month from their first to their last."""
+    latest = F.max(F.when(F.col("Department").isNotNull(), F.struct("day", "_id", "Department")))
+    months = _dated(spark, sf_dir).groupBy("ID", F.trunc("day", "month").alias("month")).agg(
+        F.coalesce(F.sum(F.col("SaleNo").cast("long")), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("docs"), latest["Department"].alias("Department"))
+    return aggregate(months, FILL_MISSING_MONTHS).select("ID", F.date_format("month", "yyyyMM").alias("year_month"), "total", "docs", "Department")
+
+
+REP_IDENTITY_GROUPS_SQL = (
+    "WITH RECURSIVE named AS (SELECT DISTINCT ID, lower(trim(Name, ' ')) AS name FROM sale_docs WHERE ID IS NOT NULL AND trim(Name, ' ') <> ''), "
+    "links AS (SELECT DISTINCT a.ID AS a, b.ID AS b FROM named a JOIN named b USING (name)), "
+    "reached AS (SELECT DISTINCT ID AS a, ID AS b FROM sale_docs WHERE ID IS NOT NULL "
+    "UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a) "
+    "SELECT a AS ID, min(b) AS group_ID, count(*) AS group_size FROM reached GROUP BY a")
+
+
+def rep_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Salesperson ids that may be one person, as shared names link them directly or through others."""
+    named = read_table(spark, sf_dir, "sale_docs").where("ID is not null").groupBy("ID", F.lower(F.trim("Name")).alias("name")).agg(F.lit(1).alias("one"))
+    first = named.where("name <> ''").groupBy("name").agg(F.min("ID").alias("v"))  # every id of a name is linked to its smallest
+    groups = connected_components(named.join(first, "name").select(F.col("ID").cast("long").alias("u"), F.col("v").cast("long").alias("v")))
+    member = named.select("ID").distinct().join(groups, F.col("ID") == F.col("node"), "left").select(
+        "ID", F.coalesce(F.col("component").cast("int"), "ID").alias("group_ID"))
+    sizes = member.groupBy("group_ID").agg(F.count(F.lit(1)).alias("group_size"))
+    return member.join(sizes, "group_ID").select("ID", "group_ID", "group_size")
+
+
+CHANGE_LOAD_CONTEXT_SQL = (
+    "WITH feed AS (SELECT DISTINCT ON (change_id) change_id, op, target_id, changed_at FROM doc_changes), "
+    "loads AS (SELECT logged_at, arg_max(struct_pack(r := run_id, f := file_name), entry_id) AS l FROM load_log WHERE status = 'committed' GROUP BY logged_at) "
+    "SELECT change_id, op, target_id, changed_at, l.r AS run_id, l.f AS file_name, logged_at AS committed_at "
+    "FROM feed ASOF LEFT JOIN loads ON changed_at >= logged_at")
+
+
+def change_load_context(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every change of the feed with the last file committed before it, to trace corrections to a load."""
+    feed = dedupe_changes(read_table(spark, sf_dir, "doc_changes")).select("change_id", "op", "target_id", "changed_at")
+    loads = read_table(spark, sf_dir, "load_log").where("status = 'committed'")
+    return latest_before(feed, loads, "changed_at", "logged_at", tie="entry_id", name="load").select(
+        *feed.columns, "load.run_id", "load.file_name", F.col("load.logged_at").alias("committed_at"))
