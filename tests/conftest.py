@@ -56,7 +56,7 @@ SALES_SMALL = [
     ("08", 4, "rep4", "xyz", 39, "20170228"),
     ("09", 4, "rep4", "home goods", 45, "20170330"),
     ("10", 5, "rep5", "home goods", 10, "20171201"),
-    ("11", 7, "rep7", "abc", 99, "20170209"),
+    ("11", 7, "rep7", "abc", 99, "20170223"),
     ("12", 7, "rep7", "abc", 5, "20180310"),
 ]
 

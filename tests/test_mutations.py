@@ -65,7 +65,7 @@ def test_dedupe_keeps_smallest_id_and_is_idempotent(sales_odd):
 
 
 def test_insert_one_adds_and_refuses_a_repeat(sales_small):
-    doc = {"_id": "00", "ID": 7, "Name": "rep7", "Department": "abc", "SaleNo": 99, "Date": "20170209"}
+    doc = {"_id": "00", "ID": 9, "Name": "Tilda Brok", "Department": "garden", "SaleNo": 17, "Date": "20180604"}
     once = mutations.insert_one(sales_small, doc)
     assert once.count() == 13
     with pytest.raises(ValueError, match="already exists"):
