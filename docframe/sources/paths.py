@@ -41,3 +41,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file; an error if there is one already."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, False).close()

@@ -7,9 +7,9 @@ therefore take effect in change-time order even when they arrive late or out
 of order, repeated deliveries count once, and the stored versions equal what
 the batch merge gives once every change has arrived.
 
-Layout under ``state_root``: ``log/batch_id=<n>/log_bucket=<b>`` (changes
+Layout under ``state_root``: ``log``, by ``log_bucket`` (changes
 per batch, split by a hash bucket of the document id, so a batch reads only
-the log partitions of the buckets it touches) and ``versions/batch_id=<n>``
+the log partitions of the buckets it touches) and ``versions``
 (new state of each touched document, with a ``present`` flag for
 deletions). ``current_collection`` reads base plus latest versions.
 """
@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docframe.operators.joins import bounded_broadcast
 from docframe.operators.merge import merge_changes
-from docframe.sources.paths import exists
-from docframe.streaming.sinks import batch_dir, latest_per_key, write_batch_once
+from docframe.streaming.sinks import committed_batches, latest_per_key, read_batches, write_batch_once
 
 # Hash buckets of the document id in the change log (at most this many values
 # are collected to the driver per micro-batch to prune log partitions).
@@ -35,8 +34,7 @@ def log_changes(batch: DataFrame, state_root: str, batch_id: int, target: str =
     log_root = f"{state_root.rstrip('/')}/log"
     bucketed = batch.withColumn("log_bucket", F.pmod(F.xxhash64(F.col(target)), F.lit(LOG_BUCKETS)))
     write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
-    # The schema is given: a batch without rows leaves no file to infer it from.
-    return batch.sparkSession.read.schema(bucketed.schema).parquet(batch_dir(log_root, batch_id))
+    return read_batches(batch.sparkSession, log_root, [batch_id], bucketed.schema).drop("batch_id")
 
 
 def touched_history(spark: SparkSession, base: DataFrame, logged: DataFrame, state_root: str, batch_id: int, key: str = "_id",
@@ -46,7 +44,7 @@ def touched_history(spark: SparkSession, base: DataFrame, logged: DataFrame, sta
     buckets = [r[0] for r in logged.select("log_bucket").distinct().collect()]
     if not buckets:
         return None
-    history = (spark.read.parquet(f"{state_root.rstrip('/')}/log")
+    history = (read_batches(spark, f"{state_root.rstrip('/')}/log", schema=logged.schema)
                .where((F.col("batch_id") <= batch_id) & F.col("log_bucket").isin(buckets)).drop("log_bucket"))
     keys = touched.select(F.col(target).alias(key))
     return base.join(bounded_broadcast(keys), key, "left_semi"), history.join(bounded_broadcast(touched), target, "left_semi")
@@ -60,7 +58,7 @@ def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFram
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         logged = log_changes(batch, state_root, batch_id, target)
-        if exists(spark, batch_dir(versions_root, batch_id)):
+        if batch_id in committed_batches(spark, versions_root):
             return
         found = touched_history(spark, base, logged, state_root, batch_id, key, target)
         if found is None:
@@ -79,7 +77,7 @@ def start_changes_upsert(spark: SparkSession, base: DataFrame, changes: DataFram
 def current_collection(spark: SparkSession, base: DataFrame, state_root: str, key: str = "_id") -> DataFrame:
     """The collection as of the last applied batch: base documents overlaid by their latest versions."""
     versions_root = f"{state_root.rstrip('/')}/versions"
-    if not exists(spark, versions_root):
+    if not committed_batches(spark, versions_root):
         return base
     latest = latest_per_key(spark, versions_root, [key])
     untouched = base.join(latest.select(key), key, "left_anti")

@@ -10,7 +10,7 @@ from docframe.functions.dates import month_of_date, valid_day
 from docframe.sources.collection import with_fresh_ids
 from docframe.sources.csv import CSV_OPTIONS, SALES_SCHEMA, number_lines, parse_positioned_lines
 from docframe.sources.paths import qualified_prefix
-from docframe.streaming.sinks import latest_batch, latest_per_key, write_batch_once
+from docframe.streaming.sinks import latest_batch, latest_per_key, read_batches, write_batch_once
 
 
 def _start(writer, available_now: bool, processing_time: str | None = None) -> StreamingQuery:
@@ -53,7 +53,7 @@ def start_csv_to_collection(spark: SparkSession, landing_root: str, pattern: str
 
 def loaded_rows(spark: SparkSession, collection: str) -> DataFrame:
     """Rows the stream loaded so far: file_name, line_no and the sales fields."""
-    return spark.read.parquet(collection).select("file_name", "line_no", *SALES_SCHEMA.fieldNames())
+    return read_batches(spark, collection).select("file_name", "line_no", *SALES_SCHEMA.fieldNames())
 
 
 def start_monthly_totals(spark: SparkSession, landing_root: str, pattern: str, sink: str, checkpoint: str,

@@ -20,7 +20,7 @@ from docframe.functions.fields import quoted
 from docframe.operators.merge import merge_changes
 from docframe.session import materialize
 from docframe.streaming.changes import log_changes, touched_history
-from docframe.streaming.sinks import batch_dir, latest_batch, write_batch_once
+from docframe.streaming.sinks import latest_batch, read_batches, write_batch_once
 
 
 def _totals(docs: DataFrame, group: str, value: str, sign: int = 1) -> DataFrame:
@@ -40,7 +40,7 @@ def start_live_totals(spark: SparkSession, base: DataFrame, changes: DataFrame,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         logged = log_changes(batch, state_root, batch_id, target)
-        totals = spark.read.parquet(batch_dir(totals_root, batch_id - 1))
+        totals = read_batches(spark, totals_root, [batch_id - 1]).drop("batch_id")
         found = touched_history(spark, base, logged, state_root, batch_id, key, target)
         if found is not None:
             docs, history = (materialize(part) for part in found)

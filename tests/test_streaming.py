@@ -142,3 +142,14 @@ def test_change_stream_goes_on_after_an_empty_file(spark, tmp_path):
         stream = spark.readStream.schema(empty.schema).parquet(feed)
         change_stream.start_changes_upsert(spark, base, stream, root, str(tmp_path / "ck")).awaitTermination()
     assert [r["SaleNo"] for r in change_stream.current_collection(spark, base, root).collect()] == [9]
+
+
+def test_a_batch_written_in_part_is_written_again(spark, tmp_path):
+    from docframe.streaming.sinks import latest_batch, read_batches, write_batch_once
+    root = str(tmp_path / "out")
+    write_batch_once(spark.createDataFrame([(1,)], "x int"), root, 0)
+    # A stop before the end of batch 1: some of its files are there, the marker is not.
+    spark.createDataFrame([(2,)], "x int").write.parquet(f"{root}/batch_id=1/attempt=a-cut")
+    assert [r["x"] for r in latest_batch(spark, root).collect()] == [1]
+    assert write_batch_once(spark.createDataFrame([(2,), (3,)], "x int"), root, 1) is True
+    assert sorted(tuple(r) for r in read_batches(spark, root).select("batch_id", "x").collect()) == [(0, 1), (1, 2), (1, 3)]
