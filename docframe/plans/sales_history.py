@@ -9,7 +9,10 @@ from docframe.functions.dates import valid_day
 from docframe.operators.asof import latest_before
 from docframe.operators.components import connected_components
 from docframe.operators.history import versions
+from docframe.operators.matching import latest_large_enough
 from docframe.operators.merge import dedupe_changes
+from docframe.operators.reports import normalize_text
+from docframe.operators.running import dealt, running
 from docframe.operators.stages import aggregate
 from docframe.session import new_work_dir
 from docframe.sources.tables import read_table
@@ -102,3 +105,45 @@ def change_load_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads = read_table(spark, sf_dir, "load_log").where("status = 'committed'")
     return latest_before(feed, loads, "changed_at", "logged_at", tie="entry_id", name="load").select(
         *feed.columns, "load.run_id", "load.file_name", F.col("load.logged_at").alias("committed_at"))
+
+
+LOAD_EVENTS = [
+    {"$project": {"file_name": 1, "at": "$arrived_at", "event": {"$literal": "landed"}}},
+    {"$unionWith": {"coll": "load_log", "pipeline": [
+        {"$project": {"file_name": 1, "at": "$logged_at", "event": "$status", "run_id": 1, "entry_id": 1}}]}}]
+
+LOAD_TIMELINE_SQL = (
+    "WITH events AS (SELECT DISTINCT file_name, arrived_at AS happened, 'landed' AS event, NULL AS run_id, NULL AS entry_id FROM sale_file_lines "
+    "UNION ALL SELECT file_name, logged_at, status, run_id, entry_id FROM load_log) "
+    "SELECT file_name, CAST(row_number() OVER w AS INTEGER) AS step, event, happened AS \"at\", run_id, "
+    "CAST(floor((epoch_us(happened) - epoch_us(lag(happened) OVER w)) / 1000000) AS BIGINT) AS seconds "
+    "FROM events WINDOW w AS (PARTITION BY file_name ORDER BY happened, entry_id NULLS FIRST)")
+
+
+def load_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landings, starts, failures and commits of every file in order, with the seconds since the event before."""
+    landings = read_table(spark, sf_dir, "sale_file_lines").select("file_name", "arrived_at").distinct()
+    events = aggregate(landings, LOAD_EVENTS, {"load_log": read_table(spark, sf_dir, "load_log")})
+    keys, order = ["file_name"], ["at", "entry_id"]  # landings have no entry id, and null comes first
+    steps = running(dealt(events, keys, order), keys, order, {"step": ("sum", F.lit(1))})
+    steps = running(steps, keys, order, {"previous": ("max", F.col("at"))}, current=False)
+    return steps.select("file_name", F.col("step").cast("int").alias("step"), "event", "at", "run_id",
+                        F.timestamp_diff("SECOND", F.col("previous"), F.col("at")).alias("seconds"))
+
+
+MATCH_RETURNS_SQL = (
+    f"{_DATED}, named AS (SELECT *, lower(regexp_replace(Department, '^\\s+|\\s+$', '', 'g')) AS dept FROM sales), "
+    "found AS (SELECT r._id, max(struct_pack(day := s.day, id := s._id)) AS sale FROM named r JOIN named s "
+    "ON r.ID = s.ID AND r.dept = s.dept AND r.dept <> '' AND r.SaleNo < 0 AND s.SaleNo > 0 AND s.day <= r.day AND s.SaleNo >= -r.SaleNo GROUP BY r._id) "
+    "SELECT d._id, d.SaleNo, f.sale.id AS sale_id, CAST(d.day - f.sale.day AS INTEGER) AS days FROM sales d LEFT JOIN found f USING (_id) WHERE d.SaleNo < 0")
+
+
+def match_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every return with the latest earlier sale that it can take back, and the days between them."""
+    docs = read_table(spark, sf_dir, "sale_docs")
+    # The smallest 32-bit integer has no positive counterpart, so no sale is as large as that return.
+    named = _dated(spark, sf_dir).where("SaleNo <> -2147483648").select(
+        "_id", "ID", "day", "SaleNo", F.abs("SaleNo").alias("units"), normalize_text("Department").alias("dept")).where("dept IS NOT NULL")
+    found = latest_large_enough(named.where("SaleNo < 0"), named.where("SaleNo > 0"), ["ID", "dept"], "day", "units")
+    return docs.where("SaleNo < 0").join(found, "_id", "left").select(
+        "_id", "SaleNo", F.col("event._id").alias("sale_id"), F.date_diff(valid_day("Date"), F.col("event.day")).alias("days"))
