@@ -5,7 +5,7 @@ hash (the window's anchor) brings all copies of a window into one shard. Each
 shard indexes its distinct stretches of text and matches them against the
 index. Text whose anchors occur once cannot repeat and never leaves its scan.
 An anchor with too many stretches for one index, as of a short phrase in many
-texts, has its windows counted one by one instead, spread by their content.
+texts, is split: its windows are anchored anew by several of their word groups.
 """
 
 from __future__ import annotations
@@ -29,6 +29,16 @@ LONGEST_RUN = 64  # windows in one stretch at most
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _groups(hashes: np.ndarray, window: int) -> np.ndarray:
+    """One number per group of neighbouring words, from one number per word."""
+    group = min(GROUP, window)
+    mixed = np.zeros(len(hashes) - group + 1, dtype=np.uint64)
+    for k in range(group):
+        mixed = (mixed ^ hashes[k:k + len(mixed)]) * _MIX
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
 def anchored_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring windows with one anchor: (anchor, first window, last window, again).
 
@@ -36,14 +46,11 @@ def anchored_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     ``again`` tells that the anchor's words occur more than once within the
     run, as in stuttering text: only then can a run repeat itself.
     """
-    group = min(GROUP, window)
-    mixed = np.zeros(len(hashes) - group + 1, dtype=np.uint64)
-    for k in range(group):
-        mixed = (mixed ^ hashes[k:k + len(mixed)]) * _MIX
-        mixed ^= mixed >> np.uint64(32)
-    width, low, place = 1, mixed, np.arange(len(mixed))
-    while width < window - group + 1:  # smallest of 1, 2, 4, ... neighbours
-        step = min(width, window - group + 1 - width)
+    low = _groups(hashes, window)
+    groups = window - min(GROUP, window) + 1  # in a window
+    width, place = 1, np.arange(len(low))
+    while width < groups:  # smallest of 1, 2, 4, ... neighbours
+        step = min(width, groups - width)
         right = low[step:] < low[:-step]
         low, place, width = np.where(right, low[step:], low[:-step]), np.where(right, place[step:], place[:-step]), width + step
     first = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
@@ -109,23 +116,59 @@ def _match(stretches: DataFrame, window: int, shards: int) -> DataFrame:
             .groupBy("shard").applyInPandas(shard, "anchor long, digest long, start int, end int"))
 
 
-def _count_windows(stretches: DataFrame, window: int) -> DataFrame:
-    """The intervals of ``_match``, from how often each window's 128-bit hash occurs; no task needs a whole anchor."""
+def finer_runs(hashes: np.ndarray, window: int, smallest: int) -> list[tuple[int, int, int, bool]]:
+    """Runs of neighbouring windows whose ``smallest`` lowest word groups are the same ones.
+
+    ``(anchor, first window, last window, again)`` as of ``anchored_runs``;
+    the anchor stands for all of these groups.
+    """
+    groups, width = _groups(hashes, window), window - min(GROUP, window) + 1
+    low = np.sort(np.lib.stride_tricks.sliding_window_view(groups, width), axis=1)
+    fresh = np.concatenate([np.ones((len(low), 1), bool), low[:, 1:] != low[:, :-1]], axis=1)
+    anchors = np.where(fresh & (np.cumsum(fresh, axis=1) <= smallest), low, np.uint64(0)).sum(axis=1, dtype=np.uint64).view(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])).tolist()
+    return [(int(anchors[a]), a, z - 1, z - a > 1 and len(np.unique(groups[a:z + width - 1])) < z - a + width - 1)
+            for a, z in zip(first, [*first[1:], len(anchors)])]
+
+
+def _parts(stretch: Column, window: int, smallest: int) -> Column:
+    """A stretch's finer runs with their words."""
+    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("at", pa.int32()), ("again", pa.bool_()), ("stretch", pa.binary())]))
 
     def batch(stretches: pa.Array) -> pa.Array:
-        out = []
+        number, out = lru_cache(1 << 17)(xxhash.xxh64_intdigest), []
         for stretch in stretches:
             words = stretch.as_py().split(b" ")
-            out.append([xxhash.xxh3_128_digest(b" ".join(words[i:i + window])) for i in range(len(words) - window + 1)])
-        return pa.array(out, pa.list_(pa.binary()))
+            runs = finer_runs(np.fromiter(map(number, words), np.uint64, len(words)), window, smallest)
+            out.append([{"anchor": anchor, "at": first, "again": again, "stretch": b" ".join(words[first:last + window])}
+                        for anchor, first, last, again in runs])
+        return pa.array(out, kind)
+
+    return F.arrow_udf(batch, "array<struct<anchor:long,at:int,again:boolean,stretch:binary>>")(stretch)
+
 
-    windows = materialize(stretches.select("anchor", "digest", "copies", F.posexplode(F.arrow_udf(batch, "array<binary>")("stretch"))
-                                           .alias("at", "words")))
-    often = windows.groupBy("words").agg(F.sum("copies").alias("n")).where("n > 1").select("words")
-    found = windows.join(often.hint("merge"), "words").groupBy("anchor", "digest").agg(F.collect_set("at").alias("at"))
-    edge = lambda step: F.sort_array(F.filter("at", lambda i: ~F.array_contains("at", i + step)))  # of neighbouring windows
-    return (found.select("anchor", "digest", F.explode(F.arrays_zip(edge(-1).alias("first"), edge(1).alias("last"))).alias("x"))
-            .select("anchor", "digest", F.col("x.first").alias("start"), (F.col("x.last") + window).alias("end")))
+def _repeats(stretches: DataFrame, window: int, shard_stretches: int, smallest: int = 1) -> DataFrame:
+    """Repeated intervals ``(anchor, digest, start, end)`` of distinct stretches, anchored by their ``smallest`` groups.
+
+    Stretches of anchors with more than ``shard_stretches`` are cut into parts
+    anchored by four times as many groups. Equal windows still meet there,
+    others part at the latest once all groups of a window count.
+    """
+    sizes = stretches.groupBy("anchor").count()
+    large = F.col("count") > shard_stretches
+    total, small, crowded = sizes.agg(F.sum("count"), F.sum(F.when(~large, F.col("count"))), F.count_if(large)).first()
+    if not crowded or smallest > window - GROUP:
+        return _match(stretches, window, max(1, -(-(total or 0) // shard_stretches)))
+    anchors = bounded_broadcast(materialize(sizes.where(large).select("anchor")))
+    parts = materialize(stretches.join(anchors, "anchor", "left_semi")
+                        .select(F.struct("anchor", "digest").alias("whole"), "copies", F.inline(_parts(F.col("stretch"), window, 4 * smallest)))
+                        .withColumn("digest", F.xxhash64("stretch")))
+    often = parts.groupBy("anchor").agg(F.sum("copies").alias("n"), F.max("again").alias("self")).where("n > 1 or self").select("anchor")
+    distinct = materialize(parts.join(often.hint("merge"), "anchor").groupBy("anchor", "digest", "stretch").agg(F.sum("copies").alias("copies")))
+    found = parts.join(_repeats(distinct, window, shard_stretches, 4 * smallest).hint("merge"), ["anchor", "digest"]).select(
+        "whole.*", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
+    rest = stretches.join(anchors, "anchor", "left_anti")
+    return _match(rest, window, max(1, -(-(small or 0) // shard_stretches))).unionByName(found)
 
 
 def repeated_intervals(texts: DataFrame, window: int = 35, shard_stretches: int = 20_000) -> DataFrame:
@@ -133,7 +176,7 @@ def repeated_intervals(texts: DataFrame, window: int = 35, shard_stretches: int
 
     ``texts(key, text)``; rows with equal texts must have equal keys. Texts
     without repeats have no row. An index holds about ``shard_stretches``
-    stretches; anchors with more are counted by window.
+    stretches; anchors with more are split.
     """
     runs = materialize(texts.select("key", F.inline(_runs(F.col("text"), window))))
     often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("self")).where("n > 1 or self").select("anchor")
@@ -143,15 +186,7 @@ def repeated_intervals(texts: DataFrame, window: int = 35, shard_stretches: int
     each = cut.select("key", F.explode(F.arrays_zip("runs", "stretches")).alias("x")).select(
         "key", "x.runs.anchor", "x.runs.first", F.col("x.stretches").alias("stretch"), F.xxhash64("x.stretches").alias("digest"))
     distinct = materialize(each.groupBy("anchor", "digest", "stretch").agg(F.count(F.lit(1)).alias("copies")))
-    large = F.when(F.col("count") > shard_stretches, F.struct("anchor", "count"))
-    total, crowded = distinct.groupBy("anchor").count().agg(F.sum("count"), F.collect_list(large)).first()
-    indexed = (total or 0) - sum(n for _, n in crowded)
-    if crowded:
-        anchors = F.broadcast(distinct.sparkSession.createDataFrame([(a,) for a, _ in crowded], "anchor long"))
-        counted = _count_windows(distinct.join(anchors, "anchor", "left_semi"), window)
-        distinct = distinct.join(anchors, "anchor", "left_anti")
-    matches = _match(distinct, window, max(1, -(-indexed // shard_stretches)))
-    matches = materialize(matches.unionByName(counted) if crowded else matches)
+    matches = materialize(_repeats(distinct, window, shard_stretches))
     places = each.select("key", "anchor", "digest", "first").distinct()
     return (places.join(matches.hint("merge"), ["anchor", "digest"])
             .groupBy("key").agg(F.sort_array(F.collect_set(F.struct(
