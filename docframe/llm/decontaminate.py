@@ -142,20 +142,23 @@ class ItemIndex:
 
 
 def build_index(items: DataFrame, id_col: str = "item_id", question_col: str | None = None, answer_col: str | None = None,
-                text_col: str = "text", max_items: int = 200_000, **options) -> ItemIndex:
+                text_col: str = "text", max_bytes: int = 16 << 20, **options) -> ItemIndex:
     """Index a table of test items; without question and answer columns, ``text_col`` is matched as a whole.
 
     Such an item counts as a question without an answer: a document may lack
     ``1 - overlap`` of its shingles, wherever they stand.
 
-    The index travels to every task, so a table of more than ``max_items`` is
-    refused. Items without words or id are left out, repeated rows count once.
+    The index travels to every task and takes some 13 times the bytes of its
+    texts, so a table with more than ``max_bytes`` of text is refused before
+    it is read. Items without words or id are left out, repeated rows count once.
     """
     columns = [id_col, question_col, answer_col] if question_col and answer_col else [id_col, text_col, F.lit("").alias("answer")]
-    rows = items.select(*columns).where(F.col(id_col).isNotNull()).distinct().limit(max_items + 1).collect()
-    if len(rows) > max_items:
-        raise ValueError(f"more than {max_items} test items; index them in parts")
-    return ItemIndex(sorted((i, question or "", answer or "") for i, question, answer in rows), **options)
+    rows = items.select(*columns).where(F.col(id_col).isNotNull()).distinct().toDF("id", "question", "answer")
+    size = lambda c: F.coalesce(F.octet_length(c), F.lit(0))
+    held = rows.agg(F.sum(size("question") + size("answer") + 8)).first()[0] or 0
+    if held > max_bytes:
+        raise ValueError(f"test items of {held} bytes, more than {max_bytes}; index them in parts")
+    return ItemIndex(sorted((i, question or "", answer or "") for i, question, answer in rows.collect()), **options)
 
 
 def leaked_items(text: Column, index: ItemIndex) -> Column:
