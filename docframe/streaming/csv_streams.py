@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docframe.functions.dates import month_of_date, valid_day
+from docframe.operators.joins import bounded_broadcast
+from docframe.operators.running import dealt, running
+from docframe.session import list_in_few_tasks, materialize
 from docframe.sources.collection import with_fresh_ids
-from docframe.sources.csv import CSV_OPTIONS, SALES_SCHEMA, number_lines, parse_positioned_lines
+from docframe.sources.csv import CSV_OPTIONS, SALES_SCHEMA, number_lines, parse_positioned_lines, plain_name
 from docframe.sources.paths import qualified_prefix
-from docframe.streaming.sinks import latest_batch, latest_per_key, read_batches, write_batch_once
+from docframe.streaming.sinks import committed_batches, latest_batch, read_batches, write_batch_once
 
 
 def _start(writer, available_now: bool, processing_time: str | None = None) -> StreamingQuery:
@@ -77,57 +80,39 @@ def monthly_totals(spark: SparkSession, sink: str) -> DataFrame:
     return latest_batch(spark, sink)
 
 
-DAYS_BEFORE_EPOCH = 800_000  # more than any valid sale day lies before 1970
-
-
-def lateness_delay(days: int) -> str:
-    """Watermark delay that drops rows dated before (latest day - ``days``).
-
-    Spark drops an event when its time is at or below the watermark; days are
-    whole, so a delay one second short of ``days + 1`` days keeps the day
-    exactly ``days`` back and drops everything older.
-    """
-    return f"{days} days 23 hours 59 minutes 59 seconds"
-
-
 def start_late_daily_totals(spark: SparkSession, landing_root: str, pattern: str, sink: str, checkpoint: str,
                             max_days_late: int = 7, available_now: bool = True) -> StreamingQuery:
-    """Units and lines per sale day, files taken one at a time in landing order.
+    """Units and lines per sale day, files counted one after the other in landing order.
 
     Before each file the limit is the latest day seen in earlier files minus
-    ``max_days_late``; older rows of the file are dropped. This is the event
-    time watermark, applied per micro-batch of one file. The stream runs with
-    a single stateful operator so each batch is checked against the watermark
-    of the batch just before it.
+    ``max_days_late``; older rows of the file are dropped. A micro-batch takes
+    all files that have landed: the limits of its files follow from a running
+    latest day over them. The complete totals are stored once per micro-batch;
+    the next one goes on from their days.
     """
-    rows = (spark.readStream.option("maxFilesPerTrigger", 1).options(**CSV_OPTIONS).schema(SALES_SCHEMA)
-            .csv(f"{landing_root.rstrip('/')}/{pattern}"))
-    days = rows.withColumn("day", valid_day("Date")).where(F.col("day").isNotNull())
-    # Event time = midnight UTC of the sale day, from the epoch day number, so
-    # every day is exactly 24 hours whatever the session time zone.
-    # The watermark starts at the epoch, so days are counted from before year 1.
-    event = F.timestamp_seconds((F.unix_date("day").cast("long") + DAYS_BEFORE_EPOCH) * 86400)
-    totals = (days.withColumn("__event", event)
-              .withWatermark("__event", lateness_delay(max_days_late))
-              .groupBy("__event").agg(
-                  F.coalesce(F.sum(F.col("SaleNo").cast("long")), F.lit(0).cast("long")).alias("total"),
-                  F.count(F.lit(1)).alias("lines"))
-              .select(F.date_from_unix_date((F.unix_seconds("__event") / 86400 - DAYS_BEFORE_EPOCH).cast("int")).alias("day"),
-                      "total", "lines"))
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: write_batch_once(df, sink, batch_id)))
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        # The stream keeps a copy of the session settings taken at start.
-        return _start(writer, available_now)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    list_in_few_tasks(spark)
+    rows = (spark.readStream.options(**CSV_OPTIONS).schema(SALES_SCHEMA).csv(f"{landing_root.rstrip('/')}/{pattern}")
+            .select("SaleNo", valid_day("Date").alias("day"), F.col("_metadata.file_modification_time").alias("__landed"),
+                    plain_name(F.col("_metadata.file_path")).alias("__path")).where("day IS NOT NULL"))
+    file = ["__landed", "__path"]
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = committed_batches(spark, sink)
+        if batch_id in stored:
+            return
+        days = materialize(batch.groupBy(*file, "day").agg(
+            F.coalesce(F.sum(F.col("SaleNo").cast("long")), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("lines")))
+        before = latest_batch(spark, sink) if stored else days.select("day", "total", "lines").limit(0)
+        latest = F.lit(before.agg(F.max("day")).first()[0]).cast("date")
+        files = running(dealt(days.groupBy(*file).agg(F.max("day").alias("newest")), [], file), [], file,
+                        {"__earlier": ("max", F.col("newest"))}, current=False)
+        limits = files.select(*file, F.date_sub(F.greatest("__earlier", latest), max_days_late).alias("__limit"))
+        kept = days.join(bounded_broadcast(limits), file).where("__limit IS NULL OR day >= __limit")
+        write_batch_once(before.unionByName(kept.select("day", "total", "lines")).groupBy("day").agg(
+            F.sum("total").alias("total"), F.sum("lines").alias("lines")), sink, batch_id)
+
+    return _start(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch), available_now)
 
 
 def late_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_per_key(spark, sink, ["day"]).select("day", "total", "lines")
+    return latest_batch(spark, sink).select("day", "total", "lines")

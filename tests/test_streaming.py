@@ -153,3 +153,20 @@ def test_a_batch_written_in_part_is_written_again(spark, tmp_path):
     assert [r["x"] for r in latest_batch(spark, root).collect()] == [1]
     assert write_batch_once(spark.createDataFrame([(2,), (3,)], "x int"), root, 1) is True
     assert sorted(tuple(r) for r in read_batches(spark, root).select("batch_id", "x").collect()) == [(0, 1), (1, 2), (1, 3)]
+
+
+def test_late_rows_of_many_files_are_judged_file_by_file_in_one_batch(spark, tmp_path):
+    import random
+    rng, root, latest, want = random.Random(3), str(tmp_path), None, {}
+    first = datetime.date(2017, 1, 1)
+    for number in range(40):
+        days = [first + datetime.timedelta(days=number + rng.randrange(-12, 3)) for _ in range(5)]
+        land(root, f"{number}.csv", [f"1,x,y,{i + 1},{d:%Y%m%d}" for i, d in enumerate(days)], 1000 + number)
+        for i, d in enumerate(days):
+            if latest is None or d >= latest - datetime.timedelta(days=7):
+                total, lines = want.get(d, (0, 0))
+                want[d] = total + i + 1, lines + 1
+        latest = max(days + [latest or days[0]])
+    csv_streams.start_late_daily_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck").awaitTermination()
+    assert {r["day"]: (r["total"], r["lines"]) for r in csv_streams.late_daily_totals(spark, f"{root}/out").collect()} == want
+    assert [p.name for p in (tmp_path / "out").glob("batch_id=*")] == ["batch_id=0"]
