@@ -225,3 +225,10 @@ def test_line_faults_of_lines_with_many_quotes_and_final_returns(spark):
     lines = [("1," + '"' * 100_000 + ",toys,5,20170101",), ('1,"a,b",toys,25\r,20170101',), ('1,"a,b",toys,25,20170101\r',)]
     reasons = [r["reason"] for r in line_faults(spark.createDataFrame(lines, "line string").coalesce(1)).collect()]
     assert reasons == [None, "bad_saleno", None]
+
+
+def test_filter_on_faults_splits_each_line_once(spark):
+    lines = spark.createDataFrame([("1,a,d,5,20170110",), ("x,a,d,5,20170110",), ('2,"a,b",d,,20170111\r',)], "line string")
+    sound = line_faults(lines).where("reason IS NULL")
+    assert sorted(r["line"][0] for r in sound.collect()) == ["1", "2"]
+    assert sound._jdf.queryExecution().optimizedPlan().toString().count("split(") == 3  # at quotes, then at marked commas; without quotes at commas
