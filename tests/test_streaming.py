@@ -170,3 +170,20 @@ def test_late_rows_of_many_files_are_judged_file_by_file_in_one_batch(spark, tmp
     csv_streams.start_late_daily_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck").awaitTermination()
     assert {r["day"]: (r["total"], r["lines"]) for r in csv_streams.late_daily_totals(spark, f"{root}/out").collect()} == want
     assert [p.name for p in (tmp_path / "out").glob("batch_id=*")] == ["batch_id=0"]
+
+
+def listing_tasks(spark, start) -> str:
+    """The number of tasks that the session lists files with after ``start``."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(key)
+    try:
+        start().awaitTermination()
+        return spark.conf.get(key)
+    finally:
+        spark.conf.unset(key)
+
+
+def test_loading_stream_lists_files_in_few_tasks(spark, tmp_path):
+    root = str(tmp_path)
+    land(root, "a.csv", ["1,x,y,5,20170110"], 1000)
+    assert int(listing_tasks(spark, lambda: csv_streams.start_csv_to_collection(spark, root, PATTERN, f"{root}/out", f"{root}/ck"))) < 100
