@@ -187,3 +187,9 @@ def test_loading_stream_lists_files_in_few_tasks(spark, tmp_path):
     root = str(tmp_path)
     land(root, "a.csv", ["1,x,y,5,20170110"], 1000)
     assert int(listing_tasks(spark, lambda: csv_streams.start_csv_to_collection(spark, root, PATTERN, f"{root}/out", f"{root}/ck"))) < 100
+
+
+def test_monthly_totals_list_files_in_few_tasks(spark, tmp_path):
+    root = str(tmp_path)
+    land(root, "a.csv", ["1,x,y,5,20170110"], 1000)
+    assert int(listing_tasks(spark, lambda: csv_streams.start_monthly_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck"))) < 100
