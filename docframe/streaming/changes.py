@@ -33,7 +33,8 @@ def log_changes(batch: DataFrame, state_root: str, batch_id: int, target: str =
     """Store a batch's changes in the log, once; returns them as logged."""
     log_root = f"{state_root.rstrip('/')}/log"
     bucketed = batch.withColumn("log_bucket", F.pmod(F.xxhash64(F.col(target)), F.lit(LOG_BUCKETS)))
-    write_batch_once(bucketed, log_root, batch_id, ["log_bucket"])
+    # A bucket's changes meet in few files, however many tasks read the batch.
+    write_batch_once(bucketed.hint("rebalance", "log_bucket"), log_root, batch_id, ["log_bucket"])
     return read_batches(batch.sparkSession, log_root, [batch_id], bucketed.schema).drop("batch_id")
 
 

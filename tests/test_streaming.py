@@ -193,3 +193,9 @@ def test_monthly_totals_list_files_in_few_tasks(spark, tmp_path):
     root = str(tmp_path)
     land(root, "a.csv", ["1,x,y,5,20170110"], 1000)
     assert int(listing_tasks(spark, lambda: csv_streams.start_monthly_totals(spark, root, PATTERN, f"{root}/out", f"{root}/ck"))) < 100
+
+
+def test_change_log_has_few_files_however_many_tasks_read_the_feed(spark, tmp_path):
+    feed = spark.range(3000).selectExpr("id AS change_id", "concat('d', id) AS target_id").repartition(8)
+    assert change_stream.log_changes(feed, str(tmp_path), 0).count() == 3000
+    assert len(list(tmp_path.glob("log/batch_id=0/*/log_bucket=*/*.parquet"))) <= change_stream.LOG_BUCKETS + 8
