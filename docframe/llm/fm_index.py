@@ -7,6 +7,8 @@ at once, one numpy step per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -44,7 +46,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         after[:-size or None] = rank[size:] + 1 if size < len(rank) else 0
         key = rank * (len(text) + 1) + after
         order = np.argsort(key, kind="stable")
-        steps = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
+        key = key[order]
+        steps = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
         rank = np.empty_like(steps)
         rank[order] = steps
         size *= 2
@@ -53,15 +56,20 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 
 class WordIndex:
-    """FM-index of several word sequences, each standing for ``copies`` equal ones."""
+    """FM-index of several word sequences, each standing for ``copies`` equal ones.
+
+    The sequences are taken one at a time; only their numbered words are kept.
+    """
 
-    def __init__(self, sequences: list[list[bytes]], copies: list[int]):
-        self.lengths = np.array([len(s) for s in sequences], dtype=np.int64)
+    def __init__(self, sequences: Iterable[list[bytes]], copies: list[int]):
         numbers: dict[bytes, int] = {}
-        ids = [numbers.setdefault(w, len(numbers) + 1) for s in sequences for w in s]
+        parts = [np.fromiter((numbers.setdefault(w, len(numbers) + 1) for w in s), np.int32, len(s)) for s in sequences]
+        self.lengths = np.array([len(part) for part in parts], dtype=np.int64)
         self.begins = np.cumsum(self.lengths + 1) - self.lengths - 1
-        self.text = np.zeros(int(self.lengths.sum()) + len(sequences), dtype=np.int64)  # 0 ends a sequence
-        self.text[np.arange(len(ids)) + np.repeat(np.arange(len(sequences)), self.lengths)] = ids
+        self.text = np.zeros(int(self.lengths.sum()) + len(parts), dtype=np.int64)  # 0 ends a sequence
+        for begin, part in zip(self.begins.tolist(), parts):
+            self.text[begin:begin + len(part)] = part
+        del numbers, parts
         order = suffix_order(self.text)
         self.tree = WaveletMatrix(self.text[order - 1])
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(self.text))])

@@ -105,7 +105,7 @@ def _match(stretches: DataFrame, window: int, shards: int) -> DataFrame:
     """Repeated intervals ``(anchor, digest, start, end)`` of distinct stretches, one index per shard."""
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        index = WordIndex([s.split(b" ") for s in rows["stretch"]], rows["copies"].tolist())
+        index = WordIndex((s.split(b" ") for s in rows["stretch"]), rows["copies"].tolist())
         copies = rows["copies"].to_numpy()
         whole = [(i, 0, int(index.lengths[i])) for i in np.flatnonzero(copies > 1)]  # repeated from end to end
         found = np.array(whole + index.repeated(window, np.flatnonzero(copies == 1)), dtype=np.int64).reshape(-1, 3)
