@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from docframe.functions.fields import check_new_name, crosses_array, field_col, field_type, quoted
 from docframe.functions.filters import to_predicate
 from docframe.functions.values import is_field_ref, is_operator_doc, to_value, value_type
+from docframe.operators.ends import ends_of_groups, lead_number
 from docframe.operators.gaps import densify, fill
 from docframe.operators.joins import bounded_broadcast
 from docframe.operators.running import dealt, running
@@ -43,6 +44,8 @@ def aggregate(df: DataFrame, stages: list, tables: dict[str, DataFrame] | None =
 
     ``tables`` maps collection names to DataFrames for ``$lookup``, and to
     folders of collections in parts (``docframe.sources.parts``) for ``$merge``.
+    Some stages read ``df`` more than once, so store a random or unsorted pick
+    of rows before passing it in.
     """
     if not isinstance(stages, (list, tuple)):
         raise ValueError("stages must be a list of stage documents")
@@ -170,6 +173,15 @@ def _by_place(a: Column, b: Column) -> Column:
     return F.when(a["place"] < b["place"], -1).when(a["place"] > b["place"], 1).otherwise(0)
 
 
+def _lead(schema: T.StructType) -> Column | None:
+    """The leading key of the order that ``$first`` and ``$last`` follow, as a number; None if it has none."""
+    place = field_type(schema, PLACE)
+    if isinstance(place, T.StructType):
+        return lead_number(F.col(PLACE)["k0"], place["k0"].dataType)
+    by_id = field_type(schema, "_id") if place is None else None
+    return None if by_id is None else lead_number(F.col("_id"), by_id)
+
+
 def _group(df, spec, tables):
     if not isinstance(spec, dict) or "_id" not in spec:
         raise ValueError("$group needs an _id")
@@ -193,6 +205,8 @@ def _group(df, spec, tables):
             raise ValueError(f"accumulator for {name!r} must be a single-operator document")
         op, arg = next(iter(acc.items()))
         aggs.append(_accumulator(op, arg, schema).alias(name))
+    if aggs and all(next(iter(acc)) in ("$first", "$last") for name, acc in spec.items() if name != "_id"):
+        df = ends_of_groups(df, keys, _lead(schema))
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("__n")]
     grouped = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
